@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "rank",
+def global_row_number(df: DataFrame, order: Sequence[Column | tuple[Column, bool]], out: str = "rank",
                       partitions: int | None = None) -> DataFrame:
-    """Add a 0-based position ``out`` following ``order`` (which should be a total order)."""
+    """Add a 0-based position ``out`` following ``order`` (which should be a total order).
+
+    ``order`` holds columns (ascending) or (column, ascending) pairs; NULLs sort first.
+    """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(f"_o{i}") for i in range(len(order))]
-    staged = df.select("*", *[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    pairs = [o if isinstance(o, tuple) else (o, True) for o in order]
+    sort_cols = [F.col(f"_o{i}").asc_nulls_first() if asc else F.col(f"_o{i}").desc_nulls_last()
+                 for i, (_, asc) in enumerate(pairs)]
+    staged = df.select("*", *[e.alias(f"_o{i}") for i, (e, _) in enumerate(pairs)])
     ranged = staged.repartitionByRange(n_parts, *sort_cols).withColumn("_part", F.spark_partition_id())
     within = Window.partitionBy("_part").orderBy(*sort_cols)
     numbered = ranged.withColumn("_local", F.row_number().over(within) - 1)
