@@ -117,7 +117,13 @@ def _cells(css_class: str):
                         out["row_no"].append(row_no)
                         out["header"].append(header)
                         out["cell"].append(cell)
-            yield pd.DataFrame(out).astype({"page_id": "int64", "row_no": "int32"})
+            if out["page_id"]:
+                yield pd.DataFrame({
+                    "page_id": pd.Series(out["page_id"], dtype="int64"),
+                    "row_no": pd.Series(out["row_no"], dtype="int32"),
+                    "header": pd.Series(out["header"], dtype="object"),
+                    "cell": pd.Series(out["cell"], dtype="object"),
+                })
     return run
 
 
