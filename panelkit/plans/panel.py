@@ -191,3 +191,10 @@ def purchasing_power_index_job(spark: SparkSession, root: str) -> DataFrame:
     health = build_health_econ_year(i.cleaned("indicator_rows"), i.cleaned("disease_deaths"))
     return health.select("name", "year", ratio(F.col("gdp_ppp_per_capita"), F.col("nominal_gdp_ppp_per_capita"))
                          .alias("purchasing_power_index"))
+
+
+def density_grid_job(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel density of heritage site count (x) against arrivals (y) over the feature panel."""
+    from panelkit.operators.density import kde_grid
+
+    return kde_grid(Inputs(spark, root).ml_features(), "heritage_site_count", TARGET)

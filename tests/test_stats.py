@@ -70,3 +70,22 @@ def test_scalers(spark):
     assert std[("a", "k")] == 0.0
     mm = {(r["name"], r["feature"]): r["value"] for r in scale_long(df, ["name", "year"], ["x", "k"], "minmax").collect()}
     assert mm[("a", "x")] == 0.0 and mm[("b", "x")] == 1.0 and mm[("b", "k")] == 0.0
+
+
+def test_density_grid_matches_direct_sum(spark):
+    from panelkit.operators.density import kde_grid
+
+    rng = np.random.default_rng(2)
+    pts = np.column_stack([rng.integers(0, 5, 30).astype(float), rng.normal(100, 20, 30)])
+    pts[:, 1] += 10 * pts[:, 0]
+    df = spark.createDataFrame(pd.DataFrame({"x": pts[:, 0], "y": pts[:, 1]})).repartition(3)
+    grid = {(r["ix"], r["iy"]): r for r in kde_grid(df, "x", "y", gridsize=20).collect()}
+    assert len(grid) == 400
+    h = np.cov(pts.T) * 30 ** (-1 / 3)
+    inv, det = np.linalg.inv(h), np.linalg.det(h)
+    for key in [(0, 0), (10, 7), (19, 19), (5, 12)]:
+        r = grid[key]
+        d = np.array([r["gx"], r["gy"]]) - pts
+        expected = np.mean(np.exp(-0.5 * np.einsum("ij,jk,ik->i", d, inv, d)) / (2 * np.pi * np.sqrt(det)))
+        assert r["density"] == pytest.approx(expected, rel=1e-9, abs=1e-300)
+    assert kde_grid(df.limit(2), "x", "y").count() == 0
