@@ -65,8 +65,9 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count(F.when(xa.isNotNull() & xb.isNotNull(), 1)).alias("n"),
         pearson_r(F.regr_sxy(xa, xb), F.regr_sxx(xa, xb), F.regr_syy(xa, xb)).alias("r"),
     )
-    mirrored = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
-    return upper.unionByName(mirrored)
+    both = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", "n", "r"))).otherwise(
+        F.array(F.struct("a", "b", "n", "r"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")))
+    return upper.select(F.inline(both))
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

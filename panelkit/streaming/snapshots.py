@@ -77,23 +77,34 @@ def merge_snapshots(payloads: DataFrame, sink: str) -> None:
                    .drop("_cur"))
         # The store is read above and rewritten below: cut the lineage in between.
         winners = cut_lineage(winners)
-    (flatten(winners).repartition("station_id", "snapshot")
+    (_by_snapshot(flatten(winners))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("station_id", "snapshot").parquet(sink))
 
 
+def _by_snapshot(rows: DataFrame) -> DataFrame:
+    """Cluster rows by snapshot folder (one file per folder) over a fixed number of tasks.
+
+    The explicit partition count keeps adaptive execution from coalescing a small
+    shuffle into a single task that would then create every folder serially.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "station_id", "snapshot")
+
+
 def read_snapshots(spark: SparkSession, sink: str) -> DataFrame:
     """Stored snapshot rows (markers of empty polls left out)."""
     return spark.read.schema(STORED_SCHEMA).parquet(sink).where(F.col("pos") >= 0).select(*RESULT_COLUMNS)
 
 
 def forecast_snapshot(spark: SparkSession, payloads: DataFrame, sink: str) -> DataFrame:
-    """Batch: replace the store with the snapshots of the whole payload table."""
-    winners = latest_per_minute(payloads)
-    # One task (and one file) per snapshot folder.
-    (flatten(winners).repartition("station_id", "snapshot")
-     .write.mode("overwrite").partitionBy("station_id", "snapshot").parquet(sink))
-    return read_snapshots(spark, sink)
+    """Batch: replace the store with the snapshots of the whole payload table.
+
+    Returns the rows just written (from the persisted frame, without listing the store).
+    """
+    rows = _by_snapshot(flatten(latest_per_minute(payloads))).persist()
+    rows.write.mode("overwrite").partitionBy("station_id", "snapshot").parquet(sink)
+    return rows.where(F.col("pos") >= 0).select(*RESULT_COLUMNS)
 
 
 def snapshot_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
