@@ -33,7 +33,9 @@ def _unpivot(df: DataFrame, keep: Sequence[str], features: Sequence[str], name:
 
 
 def pearson_r(sxy: Column, sxx: Column, syy: Column) -> Column:
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+    """sxy / sqrt(sxx * syy), clamped to [-1, 1] against rounding; NULL when undefined."""
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def corr_with_target(df: DataFrame, target: str, features: Sequence[str],

@@ -136,7 +136,7 @@ def cross_validate_job(spark: SparkSession, root: str, folds: int = 5, trees: in
 
 
 def forward_selection_job(spark: SparkSession, root: str, n_features: int = 10, folds: int = 5,
-                          search_trees: int = 20, search_depth: int = 10, parallelism: int = 4) -> DataFrame:
+                          search_trees: int = 20, search_depth: int = 10, parallelism: int = 8) -> DataFrame:
     """Greedy forward selection by cross-validated forest R^2, then a 100-tree refit.
 
     The search scores candidates with a smaller forest (``search_trees``,
@@ -159,7 +159,7 @@ def forward_selection_job(spark: SparkSession, root: str, n_features: int = 10,
         scores = []
         for k in range(1, folds + 1):
             est = RandomForestRegressor(featuresCol="sub", labelCol="label", numTrees=search_trees,
-                                        maxDepth=search_depth, seed=42)
+                                        maxDepth=search_depth, seed=42, featureSubsetStrategy="all")
             model = est.fit(sliced.where(F.col("fold") != k))
             r2 = regression_metrics(model.transform(sliced.where(F.col("fold") == k))).first()["r2"]
             scores.append(r2 if r2 is not None else float("-inf"))
@@ -175,7 +175,8 @@ def forward_selection_job(spark: SparkSession, root: str, n_features: int = 10,
     folded.unpersist()
     data = vectorized(split)
     sliced = VectorSlicer(inputCol="vec", outputCol="sub", indices=sorted(chosen)).transform(data).persist()
-    final = RandomForestRegressor(featuresCol="sub", labelCol="label", numTrees=100, seed=42).fit(
+    final = RandomForestRegressor(featuresCol="sub", labelCol="label", numTrees=100, seed=42, maxDepth=30,
+                                  featureSubsetStrategy="all").fit(
         sliced.where(F.col("side") == "train"))
     test_r2 = regression_metrics(final.transform(sliced.where(F.col("side") == "test"))).first()["r2"]
     return spark.createDataFrame([(s, f, r, test_r2) for s, f, r in steps],
