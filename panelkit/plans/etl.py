@@ -8,6 +8,8 @@ all joins of a fold share the (name, year) keys, so the spine is shuffled once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +127,26 @@ def build_ml_features(climate: DataFrame, health: DataFrame, tourism: DataFrame,
 
 # ---------------------------------------------------------------- inputs
 
+STAGE_DATABASE = "panel_stage"
+_STAGED: dict[tuple, str] = {}
+
+
+def stage_indicator_rows(spark: SparkSession, cleaned_rows: DataFrame, table: str = "indicator_rows") -> DataFrame:
+    """Write distinct cleaned indicator rows once, partitioned by dataset and bucketed by (Entity, Year).
+
+    Every indicator source is then a partition-pruned read of this table, so the long
+    table is scanned once however many sources a job joins, and joins on
+    (name, year) between sources meet co-located buckets instead of shuffling.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{STAGE_DATABASE}`")
+    (cleaned_rows.distinct().repartition(buckets, "Entity", "Year")
+     .write.mode("overwrite").format("parquet")
+     .partitionBy("dataset").bucketBy(buckets, "Entity", "Year").sortBy("Entity", "Year")
+     .option("path", output_path(spark, "stage", table))
+     .saveAsTable(f"`{STAGE_DATABASE}`.`{table}`"))
+    return spark.table(f"`{STAGE_DATABASE}`.`{table}`")
+
 class Inputs:
     """Cleaned views of the landed tables of one folder (lazily built, not written)."""
 
@@ -137,17 +159,36 @@ class Inputs:
     def cleaned(self, name: str) -> DataFrame:
         return clean_table(self.raw(name))
 
+    def indicators(self) -> DataFrame:
+        """Distinct cleaned indicator rows, staged as a partitioned, bucketed table.
+
+        The staged table is reused by later jobs of the same session while the landed
+        indicator table is unchanged (same size, file count and modification time).
+        """
+        from panelkit.session import input_fingerprint
+        from panelkit.tables import table_path
+
+        source = table_path(self.root, "indicator_rows")
+        key = (id(self.spark.sparkContext._jsc), source, input_fingerprint(self.spark, source))
+        staged = _STAGED.get(key)
+        if staged is None or not self.spark.catalog.tableExists(staged):
+            tag = hashlib.md5(source.encode()).hexdigest()[:10]
+            stage_indicator_rows(self.spark, self.cleaned("indicator_rows"), f"indicator_rows_{tag}")
+            staged = f"{STAGE_DATABASE}.indicator_rows_{tag}"
+            _STAGED[key] = staged
+        return self.spark.table(staged)
+
     def infrastructure(self) -> DataFrame:
         return extract_infrastructure(self.raw("ranking_pages"))
 
     def climate_year(self) -> DataFrame:
-        return build_climate_year(self.cleaned("indicator_rows"), self.cleaned("monthly_temperature"))
+        return build_climate_year(self.indicators(), self.cleaned("monthly_temperature"))
 
     def health_econ_year(self) -> DataFrame:
-        return build_health_econ_year(self.cleaned("indicator_rows"), self.cleaned("disease_deaths"))
+        return build_health_econ_year(self.indicators(), self.cleaned("disease_deaths"))
 
     def tourism_year(self) -> DataFrame:
-        return build_tourism_year(self.cleaned("indicator_rows"))
+        return build_tourism_year(self.indicators())
 
     def cultural(self) -> DataFrame:
         return build_cultural(self.infrastructure(), self.cleaned("heritage_sites"))
@@ -212,7 +253,7 @@ def infrastructure_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _aggregated_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    rows, monthly, disease = (inputs.cleaned("indicator_rows"), inputs.cleaned("monthly_temperature"),
+    rows, monthly, disease = (inputs.indicators(), inputs.cleaned("monthly_temperature"),
                               inputs.cleaned("disease_deaths"))
     climate = build_climate_year(rows, monthly)
     health = build_health_econ_year(rows, disease)
@@ -244,7 +285,8 @@ def indicator_etl_job(spark: SparkSession, root: str) -> DataFrame:
 
     cleaned = {name: spark.read.schema(SCHEMAS[name]).parquet(output_path(spark, "cleaned", name)) for name in CLEANED_TABLES}
     infra = write_table(extract_infrastructure(read_table(spark, root, "ranking_pages")), output_path(spark, "infrastructure"))
-    rows, monthly, disease = cleaned["indicator_rows"], cleaned["monthly_temperature"], cleaned["disease_deaths"]
+    rows = stage_indicator_rows(spark, cleaned["indicator_rows"])
+    monthly, disease = cleaned["monthly_temperature"], cleaned["disease_deaths"]
     built = {
         "climate_year": build_climate_year(rows, monthly),
         "health_econ_year": build_health_econ_year(rows, disease),

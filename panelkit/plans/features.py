@@ -24,7 +24,7 @@ def encode_first_seen_job(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_sorted_job(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    health = build_health_econ_year(i.cleaned("indicator_rows"), i.cleaned("disease_deaths"))
+    health = build_health_econ_year(i.indicators(), i.cleaned("disease_deaths"))
     return encode_sorted(health, ["name", "country_code"]).select("year", "name_code", "country_code_code")
 
 

@@ -339,12 +339,12 @@ def naive_pairs(tourism: DataFrame) -> DataFrame:
 
 
 def regression_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    pairs = naive_pairs(build_tourism_year(Inputs(spark, root).cleaned("indicator_rows")))
+    pairs = naive_pairs(build_tourism_year(Inputs(spark, root).indicators()))
     m = regression_metrics(pairs, "actual", "predicted")
     return m.select("n", "mae", "mse", "r2", "mape", "mape_abs", "relative_mae")
 
 
 def mape_band_job(spark: SparkSession, root: str) -> DataFrame:
-    pairs = naive_pairs(build_tourism_year(Inputs(spark, root).cleaned("indicator_rows")))
+    pairs = naive_pairs(build_tourism_year(Inputs(spark, root).indicators()))
     per = regression_metrics(pairs, "actual", "predicted", ["name"])
     return per.select("name", "n", F.col("mape_abs").alias("mape"), mape_band(F.col("mape_abs")).alias("band"))

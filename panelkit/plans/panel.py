@@ -99,7 +99,7 @@ def build_strict_panel(rows: DataFrame, monthly: DataFrame, disease: DataFrame,
 def strict_panel_frame(spark: SparkSession, root: str) -> DataFrame:
     """Build the notebook panel from the landed tables (not written)."""
     i = Inputs(spark, root)
-    return build_strict_panel(i.cleaned("indicator_rows"), i.cleaned("monthly_temperature"), i.cleaned("disease_deaths"),
+    return build_strict_panel(i.indicators(), i.cleaned("monthly_temperature"), i.cleaned("disease_deaths"),
                               i.cleaned("heritage_sites"), i.cleaned("population"), i.cleaned("stability"),
                               i.infrastructure())
 
@@ -188,7 +188,7 @@ def yearly_temperature_job(spark: SparkSession, root: str) -> DataFrame:
 
 def purchasing_power_index_job(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    health = build_health_econ_year(i.cleaned("indicator_rows"), i.cleaned("disease_deaths"))
+    health = build_health_econ_year(i.indicators(), i.cleaned("disease_deaths"))
     return health.select("name", "year", ratio(F.col("gdp_ppp_per_capita"), F.col("nominal_gdp_ppp_per_capita"))
                          .alias("purchasing_power_index"))
 

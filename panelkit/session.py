@@ -110,3 +110,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(bytes, files, latest modification time) of a file or folder, to detect changed inputs."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    latest = 0
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        latest = max(latest, files.next().getModificationTime())
+    return summary.getLength(), summary.getFileCount(), latest
