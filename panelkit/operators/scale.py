@@ -38,16 +38,3 @@ def scale_long(df: DataFrame, keys: Sequence[str], features: Sequence[str], how:
         raise ValueError(f"unknown scaling {how!r}")
     return _long(df, keys, features).join(F.broadcast(stats), "feature").select(
         *[F.col(f"`{k}`") for k in keys], "feature", value.cast("double").alias("value"))
-
-
-def scale_wide(df: DataFrame, features: Sequence[str], stats_rows: dict[str, tuple[float, float]]) -> DataFrame:
-    """Standardise feature columns in place from driver-side (mean, std) per feature."""
-    out = []
-    for c in df.columns:
-        if c in stats_rows:
-            mean, std = stats_rows[c]
-            col = F.col(f"`{c}`").cast("double")
-            out.append((F.lit(0.0) if not std else (col - F.lit(mean)) / F.lit(std)).alias(c))
-        else:
-            out.append(F.col(f"`{c}`"))
-    return df.select(*out)

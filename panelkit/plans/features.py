@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelkit.operators.encode import encode_first_seen, encode_frequency, encode_sorted
 from panelkit.operators.scale import scale_long

@@ -9,16 +9,13 @@ per-partition statistics or parameters.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.hashing import unit_hash
 from panelkit.ml.forest import fit_and_score, gradient_boosting, random_forest, sweep
 from panelkit.ml.frame import assemble, split_frame, vectorized, with_entity_code
 from panelkit.ml.impute import IterativeImputer, incomplete_columns
@@ -205,7 +202,6 @@ def param_sweep_depth_job(spark: SparkSession, root: str) -> DataFrame:
 def compare_models_job(spark: SparkSession, root: str) -> DataFrame:
     """R^2, relative MAE and floored MAPE for eight model variants on one exact split."""
     from panelkit.ml.linear import centred_moments
-    from panelkit.operators.scale import scale_wide
 
     split = cut_lineage(_split(model_frame(spark, root)))
     d = len(FRAME_FEATURES)

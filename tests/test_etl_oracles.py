@@ -44,7 +44,7 @@ def test_cleaning_is_idempotent_and_keeps_rows(spark):
     assert ok, msg
 
 
-def test_subject_tables_keep_contract_columns(spark):
+def test_subject_tables_keep_published_columns(spark):
     root = data_root("sf0.01")
     assert etl.climate_year_job(spark, root).columns[:3] == ["name", "country_code", "year"]
     feats = etl.ml_features_job(spark, root)

@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from panelkit.ml.impute import IterativeImputer, bayesian_ridge
 from panelkit.ml.knn import knn_regression

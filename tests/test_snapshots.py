@@ -1,7 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from panelkit.streaming.snapshots import forecast_snapshot, merge_snapshots, read_snapshots, snapshot_stream
 from panelkit.tables import SCHEMAS

@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from panelkit.operators.scale import scale_long
 from panelkit.operators.stats import corr_matrix, corr_with_target, describe_columns, missing_profile
