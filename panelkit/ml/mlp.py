@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.hashing import unit_hash
 from panelkit.ml.linear import centred_moments
 from panelkit.ml.parallel import matrix, prepare, run_round
+from panelkit.session import ship_package
 
 
 def _shapes(d: int, hidden: tuple[int, ...]) -> list[tuple[int, int]]:
@@ -133,6 +134,7 @@ class DenseRegressor:
         return self
 
     def predict(self, frame: DataFrame, out: str = "prediction") -> DataFrame:
+        ship_package(frame.sparkSession)
         from pyspark.sql.functions import pandas_udf
 
         layers = _unpack(self.weights_, self.shapes_)

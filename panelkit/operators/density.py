@@ -15,12 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import ship_package
+
 GRID_SCHEMA = "ix int, iy int, part double"
 
 
 def kde_grid(df: DataFrame, x: str, y: str, gridsize: int = 200, cut: float = 3.0) -> DataFrame:
     """(ix, iy, gx, gy, density); empty when fewer than 3 complete rows or H is singular."""
     spark = df.sparkSession
+    ship_package(spark)
     pts = df.select(F.col(f"`{x}`").cast("double").alias("x"), F.col(f"`{y}`").cast("double").alias("y")).dropna()
     m = pts.agg(F.count(F.lit(1)).alias("n"), F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"),
                 F.covar_samp("x", "y").alias("cxy"), F.min("x").alias("x0"), F.max("x").alias("x1"),

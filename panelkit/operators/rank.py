@@ -8,20 +8,26 @@ partitions. Only one count per partition reaches the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ROWS_PER_RANGE = 1_000_000
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column | tuple[Column, bool]], out: str = "rank",
-                      partitions: int | None = None) -> DataFrame:
+                      rows: int | None = None) -> DataFrame:
     """Add a 0-based position ``out`` following ``order`` (which should be a total order).
 
     ``order`` holds columns (ascending) or (column, ascending) pairs; NULLs sort first.
+    The number of ranges follows the row count (about a million rows per range).
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count() if rows is None else rows
+    n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / ROWS_PER_RANGE)))
     pairs = [o if isinstance(o, tuple) else (o, True) for o in order]
     sort_cols = [F.col(f"_o{i}").asc_nulls_first() if asc else F.col(f"_o{i}").desc_nulls_last()
                  for i, (_, asc) in enumerate(pairs)]

@@ -33,7 +33,7 @@ def split_exact(df: DataFrame, keys: Sequence[str], test_fraction: float = 0.2,
     units = _units(df, keys).withColumn("_h", unit_hash(seed, *[F.col(f"`{k}`") for k in keys]))
     n_units = units.count()
     n_test = math.ceil(round(test_fraction * n_units, 9))
-    ranked = global_row_number(units, [F.col("_h")] + [F.col(f"`{k}`") for k in keys], out="_rank")
+    ranked = global_row_number(units, [F.col("_h")] + [F.col(f"`{k}`") for k in keys], out="_rank", rows=n_units)
     return ranked.select(*[F.col(f"`{k}`") for k in keys],
                          F.when(F.col("_rank") < n_test, "test").otherwise("train").alias("side"))
 

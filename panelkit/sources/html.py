@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import ship_package
+
 CELL_SCHEMA = "page_id long, row_no int, header string, cell string"
 
 # Headers of the infrastructure ranking table, as published on the ranking pages.
@@ -130,6 +132,7 @@ def _cells(css_class: str):
 def html_table(pages: DataFrame, css_class: str = "wpr-table", id_col: str = "page_id",
                html_col: str = "html") -> DataFrame:
     """(page_id, row_no, header, cell) for the first matching table of every page."""
+    ship_package(pages.sparkSession)
     src = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(html_col).alias("html"))
     return src.mapInPandas(_cells(css_class), CELL_SCHEMA)
 

@@ -71,3 +71,24 @@ def land_indicator_files(rows: DataFrame, landing_root: str) -> DataFrame:
                .select("Entity", "Code", "Year", F.col("value").alias(item["value_column"]))
                .write.mode("overwrite").parquet(f"{landing_root}/{item['dataset']}"))
     return summary
+
+
+def clean_csv_folder(spark: SparkSession, source_dir: str, output_dir: str, null_tokens: str | None = None) -> list[str]:
+    """Trim every string of every ``*.csv`` in ``source_dir``; write each under its stem in ``output_dir``.
+
+    Files are listed through the Hadoop file system of the folder, so any
+    Spark-readable storage works. Returns the written table names.
+    """
+    from panelkit.operators.clean import clean_table
+
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(folder) if st.getPath().getName().endswith(".csv"))
+    written = []
+    for name in names:
+        stem = name[: -len(".csv")]
+        table = clean_table(read_csv(spark, f"{source_dir.rstrip('/')}/{name}", null_tokens=null_tokens))
+        write_csv(table, f"{output_dir.rstrip('/')}/{stem}")
+        written.append(stem)
+    return written
