@@ -45,6 +45,7 @@ TOURISM_SOURCES = [("international_tourist_trips", TARGET)]
 
 SCORE_COLUMNS = [snake_header(h) for h in RANKING_HEADERS[2:]]
 KEYS = ["name", "year"]
+FEATURE_INPUTS = ["indicator_rows", "monthly_temperature", "disease_deaths", "ranking_pages", "heritage_sites"]
 CLEANED_TABLES = ["indicator_rows", "monthly_temperature", "disease_deaths", "heritage_sites", "population", "stability"]
 
 
@@ -129,6 +130,27 @@ def build_ml_features(climate: DataFrame, health: DataFrame, tourism: DataFrame,
 
 STAGE_DATABASE = "panel_stage"
 _STAGED: dict[tuple, str] = {}
+_DERIVED: dict[tuple, str] = {}
+
+
+def derived_table(spark: SparkSession, root: str, name: str, tables: list[str], build) -> DataFrame:
+    """A derived table written once and reused while its input tables are unchanged.
+
+    ``build`` makes the DataFrame; it is written under the output folder and read
+    back. Later calls in the same session with the same input fingerprints (size,
+    file count, modification time of every input table) read the written table.
+    """
+    from panelkit.session import input_fingerprint, path_exists
+    from panelkit.tables import table_path
+
+    prints = tuple(input_fingerprint(spark, table_path(root, t)) for t in tables)
+    key = (id(spark.sparkContext._jsc), root, name, prints)
+    path = _DERIVED.get(key)
+    if path is None or not path_exists(spark, path):
+        path = output_path(spark, "derived", f"{name}_{hashlib.md5(root.encode()).hexdigest()[:10]}")
+        build().write.mode("overwrite").parquet(path)
+        _DERIVED[key] = path
+    return spark.read.parquet(path)
 
 
 def stage_indicator_rows(spark: SparkSession, cleaned_rows: DataFrame, table: str = "indicator_rows") -> DataFrame:
@@ -194,7 +216,9 @@ class Inputs:
         return build_cultural(self.infrastructure(), self.cleaned("heritage_sites"))
 
     def ml_features(self) -> DataFrame:
-        return build_ml_features(self.climate_year(), self.health_econ_year(), self.tourism_year(), self.cultural())
+        """The 25-column feature panel (written once per unchanged inputs)."""
+        return derived_table(self.spark, self.root, "ml_features", FEATURE_INPUTS, lambda: build_ml_features(
+            self.climate_year(), self.health_econ_year(), self.tourism_year(), self.cultural()))
 
 
 def _publish_local(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
