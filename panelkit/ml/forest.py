@@ -31,12 +31,21 @@ def gradient_boosting(stages: int = 100, depth: int = 3, learning_rate: float =
                         maxIter=stages, maxDepth=depth, stepSize=learning_rate / 2.0, seed=seed, maxBins=bins)
 
 
-def fit_and_score(estimator, frame: DataFrame, keys: Sequence[str] = ("Entity", "Year")) -> DataFrame:
-    """Fit on side = train, return (keys..., actual, predicted) for side = test."""
+def fit_and_score(estimator, frame: DataFrame, keys: Sequence[str] = ("Entity", "Year"),
+                  start_at_mean: bool = False) -> DataFrame:
+    """Fit on side = train, return (keys..., actual, predicted) for side = test.
+
+    ``start_at_mean`` boosts from the training-label mean (the usual initial model of
+    gradient boosting): trees are fitted to labels minus that mean, which is added back.
+    """
     data = vectorized(frame).persist()
-    model = estimator.fit(data.where(F.col("side") == "train"))
+    train = data.where(F.col("side") == "train")
+    offset = train.agg(F.avg("label")).first()[0] if start_at_mean else 0.0
+    offset = float(offset or 0.0)
+    model = estimator.fit(train.withColumn("label", F.col("label") - F.lit(offset)))
     scored = model.transform(data.where(F.col("side") == "test"))
-    return scored.select(*[F.col(k) for k in keys], F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+    return scored.select(*[F.col(k) for k in keys], F.col("label").alias("actual"),
+                         (F.col("prediction") + F.lit(offset)).alias("predicted"))
 
 
 def sweep(make_estimator, settings: Sequence[dict], frames: dict[str, DataFrame], parallelism: int = 4) -> DataFrame:

@@ -84,7 +84,9 @@ def random_forest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gradient_boosting_job(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(model_frame(spark, root), gradient_boosting(stages=100, depth=3, learning_rate=0.1))
+    """Squared-loss boosting from the training mean: 100 stages of depth 3, learning rate 0.1."""
+    return fit_and_score(gradient_boosting(stages=100, depth=3, learning_rate=0.1), _split(model_frame(spark, root)),
+                         start_at_mean=True)
 
 
 def _test_predictions(model, split: DataFrame) -> DataFrame:
@@ -227,7 +229,7 @@ def compare_models_job(spark: SparkSession, root: str) -> DataFrame:
         svr = RFFSVR().fit(tr, d)
         record("svr", is_scaled, _test_predictions(svr, data))
     record("random_forest", False, fit_and_score(random_forest(trees=100, depth=15, bins=75), split))
-    record("gradient_boosting", False, fit_and_score(gradient_boosting(), split))
+    record("gradient_boosting", False, fit_and_score(gradient_boosting(), split, start_at_mean=True))
     return spark.createDataFrame(results, "model string, scaled boolean, r2 double, relative_mae double, mape_abs double")
 
 
