@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -50,26 +52,79 @@ def corr_with_target(df: DataFrame, target: str, features: Sequence[str],
     return agg.select(*[q(g) for g in group_cols], "feature", "n", pearson_r(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("r"))
 
 
+PAIR_SCHEMA = "a int, b int, n long, ma double, mb double, m2a double, m2b double, c double"
+
+
+def _pair_partials(p: int):
+    """Per partition: pairwise-complete count, means, centred sums of squares and cross-products.
+
+    Each pair is shifted by its first complete row, so a constant column yields exact
+    zeros (and a NULL correlation) instead of rounding noise.
+    """
+    def run(batches):
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        x = np.vstack([np.asarray(v, dtype=float) for f in frames for v in f["z"]])
+        present = ~np.isnan(x)
+        cols = np.arange(p)
+        out = []
+        for b in range(p):
+            both = present & present[:, [b]]
+            n = both.sum(axis=0)
+            first = both.argmax(axis=0)
+            xs_a = np.where(both, x - x[first, cols][None, :], 0.0)
+            xs_b = np.where(both, x[:, [b]] - x[first, b][None, :], 0.0)
+            sa, sb = xs_a.sum(axis=0), xs_b.sum(axis=0)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                ma = np.where(n > 0, x[first, cols] + sa / np.maximum(n, 1), np.nan)
+                mb = np.where(n > 0, x[first, b] + sb / np.maximum(n, 1), np.nan)
+                m2a = (xs_a * xs_a).sum(axis=0) - sa * sa / np.maximum(n, 1)
+                m2b = (xs_b * xs_b).sum(axis=0) - sb * sb / np.maximum(n, 1)
+                c = (xs_a * xs_b).sum(axis=0) - sa * sb / np.maximum(n, 1)
+            keep = (cols <= b) & (n > 0)
+            out.append(pd.DataFrame({"a": cols[keep].astype("int32"), "b": np.full(keep.sum(), b, dtype="int32"),
+                                     "n": n[keep].astype("int64"), "ma": ma[keep], "mb": mb[keep],
+                                     "m2a": m2a[keep], "m2b": m2b[keep], "c": c[keep]}))
+        yield pd.concat(out, ignore_index=True)
+    return run
+
+
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All ordered pairs (a, b) with pairwise-complete n and r.
 
-    Only the upper triangle (a <= b in list order) is aggregated; the lower triangle
-    is its mirror, so r(a, b) = r(b, a) holds exactly.
+    Every partition computes the moments of all pairs with NumPy (Arrow batches); the
+    partials (one row per pair and partition) are merged per pair with the parallel
+    formula for centred sums. Only the upper triangle is computed; the lower is its
+    mirror, so r(a, b) = r(b, a) holds exactly.
     """
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            pairs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                  q(a).cast("double").alias("xa"), q(b).cast("double").alias("xb")))
-    long = df.select(F.inline(F.array(*pairs)))
-    xa, xb = F.col("xa"), F.col("xb")
-    upper = long.groupBy("a", "b").agg(
-        F.count(F.when(xa.isNotNull() & xb.isNotNull(), 1)).alias("n"),
-        pearson_r(F.regr_sxy(xa, xb), F.regr_sxx(xa, xb), F.regr_syy(xa, xb)).alias("r"),
-    )
+    from panelkit.session import ship_package
+
+    spark = df.sparkSession
+    ship_package(spark)
+    p = len(columns)
+    z = df.select(F.array(*[F.coalesce(q(c).cast("double"), F.lit(float("nan"))) for c in columns]).alias("z"))
+    parts = z.mapInPandas(_pair_partials(p), PAIR_SCHEMA)
+    pooled = parts.groupBy("a", "b").agg(
+        F.sum("n").alias("tot_n"),
+        F.when(F.min("ma") == F.max("ma"), F.min("ma")).otherwise(F.sum(F.col("n") * F.col("ma")) / F.sum("n")).alias("pool_ma"),
+        F.when(F.min("mb") == F.max("mb"), F.min("mb")).otherwise(F.sum(F.col("n") * F.col("mb")) / F.sum("n")).alias("pool_mb"))
+    # One row per column pair: a size fixed by the column list.
+    merged = parts.join(F.broadcast(pooled), ["a", "b"]).groupBy("a", "b").agg(
+        F.first("tot_n").alias("pairs"),
+        F.sum(F.col("m2a") + F.col("n") * (F.col("ma") - F.col("pool_ma")) ** 2).alias("sxx"),
+        F.sum(F.col("m2b") + F.col("n") * (F.col("mb") - F.col("pool_mb")) ** 2).alias("syy"),
+        F.sum(F.col("c") + F.col("n") * (F.col("ma") - F.col("pool_ma")) * (F.col("mb") - F.col("pool_mb"))).alias("sxy"))
+    names = F.array(*[F.lit(c) for c in columns])
+    r = F.when((F.col("pairs") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), pearson_r(F.col("sxy"), F.col("sxx"), F.col("syy")))
+    upper = merged.select(F.element_at(names, F.col("a") + 1).alias("a"), F.element_at(names, F.col("b") + 1).alias("b"),
+                          F.col("pairs").alias("n"), r.alias("r"))
     both = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", "n", "r"))).otherwise(
         F.array(F.struct("a", "b", "n", "r"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")))
-    return upper.select(F.inline(both))
+    result = upper.select(F.inline(both))
+    # Pairs with no complete row at all still get a row (n = 0, r NULL).
+    grid = spark.createDataFrame([(a, b) for a in columns for b in columns], "a string, b string")
+    return grid.join(result, ["a", "b"], "left").select("a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r")
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 import pandas as pd
 import pytest
 
@@ -88,3 +89,28 @@ def test_density_grid_matches_direct_sum(spark):
         expected = np.mean(np.exp(-0.5 * np.einsum("ij,jk,ik->i", d, inv, d)) / (2 * np.pi * np.sqrt(det)))
         assert r["density"] == pytest.approx(expected, rel=1e-9, abs=1e-300)
     assert kde_grid(df.limit(2), "x", "y").count() == 0
+
+
+def test_matrix_constant_and_empty_columns(spark):
+    pdf = pd.DataFrame({"a": [0.1, 0.1, 0.1, 0.1, 0.1, 0.1], "b": [1.0, 2.0, None, 4.0, 8.0, 3.0],
+                        "c": [None] * 6, "d": [2.0, 4.0, 7.0, None, 1.0, 5.0]})
+    df = spark.createDataFrame(pdf, "a double, b double, c double, d double").repartition(3)
+    got = {(r["a"], r["b"]): (r["n"], r["r"]) for r in corr_matrix(df, ["a", "b", "c", "d"]).collect()}
+    assert len(got) == 16
+    assert got[("a", "b")] == (5, None) and got[("a", "a")] == (6, None)
+    assert got[("c", "d")] == (0, None)
+    expected = pdf[["b", "d"]].dropna().corr().iloc[0, 1]
+    assert got[("b", "d")][0] == 4 and got[("b", "d")][1] == pytest.approx(expected, abs=1e-12)
+
+
+def test_panel_matrix_matches_pandas(spark):
+    data = panel._panel(spark, data_root("sf0.01"))
+    cols = panel.HEATMAP_COLUMNS
+    got = {(r["a"], r["b"]): r["r"] for r in panel.corr_matrix(data, cols).collect()}
+    expected = data.select(*[F.col(f"`{c}`") for c in cols]).toPandas().astype(float).corr()
+    for (a, b), r in got.items():
+        e = expected.loc[a, b]
+        if r is None:
+            assert np.isnan(e)
+        else:
+            assert r == pytest.approx(e, abs=1e-9)
