@@ -67,3 +67,14 @@ def test_imputer_keeps_observed_and_fills_lone_column_with_mean(spark):
     assert [r["a"] for r in both][0::2] == [1.0, 3.0] and both[3]["b"] == 40.0
     assert all(r["a"] is not None and r["b"] is not None for r in both)
     assert [r["a_imputed"] for r in both] == [False, True, False, False]
+
+
+def test_imputer_model_saves_and_loads(spark, tmp_path):
+    from panelkit.ml.impute import IterativeImputerModel
+
+    df = spark.createDataFrame([(1.0, 10.0, 5.0), (None, 20.0, 6.0), (3.0, None, 7.0), (5.0, 40.0, None)],
+                               "a double, b double, c double")
+    model = IterativeImputer(inputCols=["a", "b", "c"]).fit(df)
+    model.write().overwrite().save(str(tmp_path / "imputer"))
+    loaded = IterativeImputerModel.load(str(tmp_path / "imputer"))
+    assert [tuple(r) for r in model.transform(df).collect()] == [tuple(r) for r in loaded.transform(df).collect()]
