@@ -8,15 +8,13 @@ all joins of a fold share the (name, year) keys, so the spine is shuffled once.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import apply_aliases, snake_header
 from panelkit.operators.align import align_inner, align_left, merge_dimensions
 from panelkit.operators.clean import clean_table, nan_as_null
-from panelkit.session import output_path
+from panelkit.session import run_path
 from panelkit.sources.catalog import publish_tables
 from panelkit.sources.html import RANKING_HEADERS, extract_infrastructure
 from panelkit.sources.landing import land_indicator_files, write_csv, write_table
@@ -45,15 +43,17 @@ TOURISM_SOURCES = [("international_tourist_trips", TARGET)]
 
 SCORE_COLUMNS = [snake_header(h) for h in RANKING_HEADERS[2:]]
 KEYS = ["name", "year"]
-FEATURE_INPUTS = ["indicator_rows", "monthly_temperature", "disease_deaths", "ranking_pages", "heritage_sites"]
 CLEANED_TABLES = ["indicator_rows", "monthly_temperature", "disease_deaths", "heritage_sites", "population", "stability"]
 
 
 # ---------------------------------------------------------------- builders (DataFrame -> DataFrame)
 
 def indicator_source(rows: DataFrame, dataset: str, column: str, spine: bool = False) -> DataFrame:
-    """Distinct cleaned rows of one dataset as (name, [country_code,] year, column)."""
-    picked = rows.where(F.col("dataset") == dataset).distinct()
+    """Distinct cleaned rows of one dataset as (name, [country_code,] year, column).
+
+    The filter comes before the cleaning, so it reaches the scan.
+    """
+    picked = clean_table(rows.where(F.col("dataset") == dataset)).distinct()
     cols = [F.col("Entity").alias("name")]
     if spine:
         cols.append(F.col("Code").alias("country_code"))
@@ -128,47 +128,6 @@ def build_ml_features(climate: DataFrame, health: DataFrame, tourism: DataFrame,
 
 # ---------------------------------------------------------------- inputs
 
-STAGE_DATABASE = "panel_stage"
-_STAGED: dict[tuple, str] = {}
-_DERIVED: dict[tuple, str] = {}
-
-
-def derived_table(spark: SparkSession, root: str, name: str, tables: list[str], build) -> DataFrame:
-    """A derived table written once and reused while its input tables are unchanged.
-
-    ``build`` makes the DataFrame; it is written under the output folder and read
-    back. Later calls in the same session with the same input fingerprints (size,
-    file count, modification time of every input table) read the written table.
-    """
-    from panelkit.session import input_fingerprint, path_exists
-    from panelkit.tables import table_path
-
-    prints = tuple(input_fingerprint(spark, table_path(root, t)) for t in tables)
-    key = (id(spark.sparkContext._jsc), root, name, prints)
-    path = _DERIVED.get(key)
-    if path is None or not path_exists(spark, path):
-        path = output_path(spark, "derived", f"{name}_{hashlib.md5(root.encode()).hexdigest()[:10]}")
-        build().write.mode("overwrite").parquet(path)
-        _DERIVED[key] = path
-    return spark.read.parquet(path)
-
-
-def stage_indicator_rows(spark: SparkSession, cleaned_rows: DataFrame, table: str = "indicator_rows") -> DataFrame:
-    """Write distinct cleaned indicator rows once, partitioned by dataset and bucketed by (Entity, Year).
-
-    Every indicator source is then a partition-pruned read of this table, so the long
-    table is scanned once however many sources a job joins, and joins on
-    (name, year) between sources meet co-located buckets instead of shuffling.
-    """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{STAGE_DATABASE}`")
-    (cleaned_rows.distinct().repartition(buckets, "Entity", "Year")
-     .write.mode("overwrite").format("parquet")
-     .partitionBy("dataset").bucketBy(buckets, "Entity", "Year").sortBy("Entity", "Year")
-     .option("path", output_path(spark, "stage", table))
-     .saveAsTable(f"`{STAGE_DATABASE}`.`{table}`"))
-    return spark.table(f"`{STAGE_DATABASE}`.`{table}`")
-
 class Inputs:
     """Cleaned views of the landed tables of one folder (lazily built, not written)."""
 
@@ -182,23 +141,8 @@ class Inputs:
         return clean_table(self.raw(name))
 
     def indicators(self) -> DataFrame:
-        """Distinct cleaned indicator rows, staged as a partitioned, bucketed table.
-
-        The staged table is reused by later jobs of the same session while the landed
-        indicator table is unchanged (same size, file count and modification time).
-        """
-        from panelkit.session import input_fingerprint
-        from panelkit.tables import table_path
-
-        source = table_path(self.root, "indicator_rows")
-        key = (id(self.spark.sparkContext._jsc), source, input_fingerprint(self.spark, source))
-        staged = _STAGED.get(key)
-        if staged is None or not self.spark.catalog.tableExists(staged):
-            tag = hashlib.md5(source.encode()).hexdigest()[:10]
-            stage_indicator_rows(self.spark, self.cleaned("indicator_rows"), f"indicator_rows_{tag}")
-            staged = f"{STAGE_DATABASE}.indicator_rows_{tag}"
-            _STAGED[key] = staged
-        return self.spark.table(staged)
+        """Landed indicator rows; each source cleans only the dataset it filters."""
+        return self.raw("indicator_rows")
 
     def infrastructure(self) -> DataFrame:
         return extract_infrastructure(self.raw("ranking_pages"))
@@ -216,26 +160,26 @@ class Inputs:
         return build_cultural(self.infrastructure(), self.cleaned("heritage_sites"))
 
     def ml_features(self) -> DataFrame:
-        """The 25-column feature panel (written once per unchanged inputs)."""
-        return derived_table(self.spark, self.root, "ml_features", FEATURE_INPUTS, lambda: build_ml_features(
-            self.climate_year(), self.health_econ_year(), self.tourism_year(), self.cultural()))
+        """The 25-column feature panel, written for this run so that later steps read it and not its joins."""
+        panel = build_ml_features(self.climate_year(), self.health_econ_year(), self.tourism_year(), self.cultural())
+        return write_table(panel, run_path(self.spark, "ml_features"))
 
 
 def _publish_local(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return write_table(df, output_path(spark, name))
+    return write_table(df, run_path(spark, name))
 
 
 # ---------------------------------------------------------------- jobs (spark, root) -> DataFrame
 
 def land_indicator_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Land every indicator dataset as its own table; returns the per-dataset summary."""
-    return land_indicator_files(read_table(spark, root, "indicator_rows"), output_path(spark, "landed"))
+    return land_indicator_files(read_table(spark, root, "indicator_rows"), run_path(spark, "landed"))
 
 
 def clean_folder_job(spark: SparkSession, root: str) -> DataFrame:
     """Write cleaned copies of the six landed tables; returns the cleaned indicator rows."""
     inputs = Inputs(spark, root)
-    written = {name: write_table(inputs.cleaned(name), output_path(spark, "cleaned", name)) for name in CLEANED_TABLES}
+    written = {name: write_table(inputs.cleaned(name), run_path(spark, "cleaned", name)) for name in CLEANED_TABLES}
     return written["indicator_rows"]
 
 
@@ -268,7 +212,7 @@ def disease_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ml_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_local(spark, "ml_features", Inputs(spark, root).ml_features())
+    return Inputs(spark, root).ml_features()
 
 
 def infrastructure_job(spark: SparkSession, root: str) -> DataFrame:
@@ -292,9 +236,7 @@ def _aggregated_tables(inputs: Inputs) -> dict[str, DataFrame]:
 
 def publish_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Build, check and publish the seven aggregated tables; returns (table_name, n_rows)."""
-    tables = _aggregated_tables(Inputs(spark, root))
-    staged = {name: write_table(df, output_path(spark, "staged", name)) for name, df in tables.items()}
-    return publish_tables(spark, staged)
+    return publish_tables(spark, _aggregated_tables(Inputs(spark, root)))
 
 
 def indicator_etl_job(spark: SparkSession, root: str) -> DataFrame:
@@ -304,13 +246,10 @@ def indicator_etl_job(spark: SparkSession, root: str) -> DataFrame:
     every table is built and checked, so a failing stage leaves the published tables
     as they were. Returns the published ml_features rows.
     """
-    for name in CLEANED_TABLES:
-        write_table(clean_table(read_table(spark, root, name)), output_path(spark, "cleaned", name))
-
-    cleaned = {name: spark.read.schema(SCHEMAS[name]).parquet(output_path(spark, "cleaned", name)) for name in CLEANED_TABLES}
-    infra = write_table(extract_infrastructure(read_table(spark, root, "ranking_pages")), output_path(spark, "infrastructure"))
-    rows = stage_indicator_rows(spark, cleaned["indicator_rows"])
-    monthly, disease = cleaned["monthly_temperature"], cleaned["disease_deaths"]
+    inputs = Inputs(spark, root)
+    cleaned = {name: write_table(inputs.cleaned(name), run_path(spark, "cleaned", name)) for name in CLEANED_TABLES}
+    infra = write_table(inputs.infrastructure(), run_path(spark, "infrastructure"))
+    rows, monthly, disease = (cleaned[name] for name in ("indicator_rows", "monthly_temperature", "disease_deaths"))
     built = {
         "climate_year": build_climate_year(rows, monthly),
         "health_econ_year": build_health_econ_year(rows, disease),
@@ -319,10 +258,10 @@ def indicator_etl_job(spark: SparkSession, root: str) -> DataFrame:
         "monthly_detail": build_monthly_detail(monthly),
         "disease_detail": build_disease_detail(disease),
     }
-    written = {name: write_table(df, output_path(spark, "aggregated", name)) for name, df in built.items()}
+    written = {name: write_table(df, run_path(spark, "aggregated", name)) for name, df in built.items()}
     written["ml_features"] = write_table(
         build_ml_features(written["climate_year"], written["health_econ_year"], written["tourism_year"], written["cultural"]),
-        output_path(spark, "aggregated", "ml_features"))
+        run_path(spark, "aggregated", "ml_features"))
     publish_tables(spark, written)
     return spark.table("`panel`.`ml_features`")
 
@@ -331,7 +270,7 @@ def peak_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Peak annual CO2 per exact Entity text, ascending with NULL first, written as CSV."""
     co2 = nan_as_null(read_table(spark, root, "indicator_rows").where(F.col("dataset") == CLIMATE_SPINE[0]))
     report = co2.groupBy("Entity").agg(F.max("value").alias("max_CO2_emissions"))
-    write_csv(report.orderBy(F.col("max_CO2_emissions").asc_nulls_first()), output_path(spark, "peak_report"))
+    write_csv(report.orderBy(F.col("max_CO2_emissions").asc_nulls_first()), run_path(spark, "peak_report"))
     return report.orderBy(F.col("max_CO2_emissions").asc_nulls_first())
 
 

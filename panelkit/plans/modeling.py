@@ -27,7 +27,7 @@ from panelkit.ml.svr import RFFSVR
 from panelkit.operators.split import assign_folds, split_exact
 from panelkit.plans.etl import TARGET, Inputs, build_tourism_year
 from panelkit.plans.panel import PANEL_COLUMNS, _panel
-from panelkit.session import cut_lineage, output_path
+from panelkit.session import cut_lineage, run_path
 from panelkit.sources.catalog import publish_table
 from panelkit.sources.html import SCORE_HEADERS
 from panelkit.sources.landing import write_table
@@ -46,7 +46,7 @@ PRODUCTION_REQUIRED = [TARGET, "overall_infrastructure_score"]
 def model_frame(spark: SparkSession, root: str, coding: str = "first_seen", features=None) -> DataFrame:
     panel = with_entity_code(_panel(spark, root), how=coding)
     frame = assemble(panel, KEYS, TARGET, features or FRAME_FEATURES)
-    return write_table(frame, output_path(spark, f"model_frame_{coding}"))
+    return write_table(frame, run_path(spark, f"model_frame_{coding}"))
 
 
 def assemble_features_job(spark: SparkSession, root: str) -> DataFrame:
@@ -251,12 +251,9 @@ def preset_feature_forest_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- production model
 
-def production_frame(spark: SparkSession, root: str, publish: bool = True) -> DataFrame:
-    """Published ml_features without the two sparse columns, rows with target and overall score."""
+def production_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The feature panel without the two sparse columns, rows with target and overall score."""
     features = Inputs(spark, root).ml_features()
-    if publish:
-        publish_table(write_table(features, output_path(spark, "staged", "ml_features")), "ml_features")
-        features = spark.table("`panel`.`ml_features`")
     frame = features.drop(*DROPPED_SPARSE).dropna(subset=PRODUCTION_REQUIRED)
     return cut_lineage(frame.withColumn("_id", F.monotonically_increasing_id()))
 
@@ -289,7 +286,7 @@ def train_job(spark: SparkSession, root: str) -> DataFrame:
     """Production training: metrics over the test rows; the fitted pipeline is stored (overwritten)."""
     frame = production_frame(spark, root)
     model, train, test = fit_production_model(frame)
-    model.write().overwrite().save(output_path(spark, "models", "production"))
+    model.write().overwrite().save(run_path(spark, "models", "production"))
     m = regression_metrics(_score(model, test)).first()
     row = (train.count(), int(m["n"]), m["mae"], m["mse"], m["r2"], m["mape_abs"], m["relative_mae"])
     return spark.createDataFrame([row], "n_train long, n_test long, mae double, mse double, r2 double, "
@@ -300,7 +297,7 @@ def save_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the production pipeline, load it back and score the test rows with both."""
     frame = production_frame(spark, root)
     model, _, test = fit_production_model(frame)
-    path = output_path(spark, "models", "production")
+    path = run_path(spark, "models", "production")
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
     before = model.transform(test).select("_id", "name", "year", F.col("prediction").alias("predicted_before"))
@@ -313,13 +310,13 @@ def predictions_writeback_job(spark: SparkSession, root: str) -> DataFrame:
     frame = production_frame(spark, root)
     model, _, test = fit_production_model(frame)
     preds = model.transform(test).select(F.col(TARGET).alias("Actual"), F.col("prediction").alias("Predicted"))
-    publish_table(write_table(preds, output_path(spark, "staged", "predictions")), "predictions", required=())
+    publish_table(preds, "predictions", required=())
     return spark.table("`panel`.`predictions`")
 
 
 def impute_iterative_job(spark: SparkSession, root: str) -> DataFrame:
     """(name, year, column, value, imputed) for every frame row and imputed column."""
-    frame = production_frame(spark, root, publish=False)
+    frame = production_frame(spark, root)
     cols = incomplete_columns(frame.drop("_id"), "name")
     filled = IterativeImputer(inputCols=cols).fit(frame).transform(frame)
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"),

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numeric import ratio
 from panelkit.functions.text import apply_aliases, thousands
+from panelkit.operators.clean import clean_table
 from panelkit.operators.align import align_inner, attach
 from panelkit.operators.stats import corr_matrix, corr_with_target, describe_columns, missing_profile, numeric_columns
-from panelkit.plans.etl import TARGET, Inputs, build_health_econ_year, derived_table
-from panelkit.session import output_path
+from panelkit.plans.etl import TARGET, Inputs, build_health_econ_year
+from panelkit.session import run_path
 from panelkit.sources.html import SCORE_HEADERS
 from panelkit.sources.landing import write_table
 
@@ -57,7 +58,7 @@ def _q(c: str):
 
 
 def _coded_source(rows: DataFrame, dataset: str, column: str) -> DataFrame:
-    return (rows.where(F.col("dataset") == dataset).distinct()
+    return (clean_table(rows.where(F.col("dataset") == dataset)).distinct()
             .select("Entity", "Code", "Year", F.col("value").alias(column)))
 
 
@@ -106,17 +107,13 @@ def strict_panel_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def strict_panel_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the notebook panel and return it sorted by Entity and Year."""
-    written = write_table(_panel(spark, root), output_path(spark, "strict_panel"))
+    written = write_table(_panel(spark, root), run_path(spark, "strict_panel"))
     return written.orderBy("Entity", "Year")
 
 
-PANEL_INPUTS = ["indicator_rows", "monthly_temperature", "disease_deaths", "heritage_sites", "population",
-                "stability", "ranking_pages"]
-
-
 def _panel(spark: SparkSession, root: str) -> DataFrame:
-    """The notebook panel, written once and reused while its seven inputs are unchanged."""
-    return derived_table(spark, root, "strict_panel", PANEL_INPUTS, lambda: strict_panel_frame(spark, root))
+    """The notebook panel as the analyses read it."""
+    return strict_panel_frame(spark, root)
 
 
 # ---------------------------------------------------------------- correlations

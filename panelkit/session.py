@@ -7,6 +7,8 @@ folder; checkpoints go to the folder the cluster names in ``spark.checkpoint.dir
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "spark.panelkit.output.dir"
@@ -48,8 +50,13 @@ def output_root(spark: SparkSession) -> str:
     return _warehouse(spark) + "/panelkit"
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([output_root(spark), *parts])
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A folder of this run's own for the table ``parts``.
+
+    No two runs share a folder, so jobs can run side by side and a result stays
+    readable after later runs. Old run folders are left to the operator to prune.
+    """
+    return "/".join([output_root(spark), *parts, f"run-{uuid.uuid4().hex}"])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -110,16 +117,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def input_fingerprint(spark: SparkSession, path: str) -> tuple:
-    """(bytes, files, latest modification time) of a file or folder, to detect changed inputs."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    latest = 0
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        latest = max(latest, files.next().getModificationTime())
-    return summary.getLength(), summary.getFileCount(), latest

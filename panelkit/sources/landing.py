@@ -12,8 +12,8 @@ from panelkit.operators.clean import require_columns
 
 
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Overwrite a Parquet table at ``path`` and return it read back (lineage cut at the files)."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table to the new folder ``path`` and return it read back (lineage cut at the files)."""
+    writer = df.write
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
@@ -22,8 +22,8 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> D
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a delimited text folder with header, keeping values byte for byte."""
-    (df.write.mode("overwrite")
+    """Write a new delimited text folder with header, keeping values byte for byte."""
+    (df.write
        .option("header", True)
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
@@ -58,7 +58,7 @@ def land_indicator_files(rows: DataFrame, landing_root: str) -> DataFrame:
     staged_path = f"{landing_root}/_by_dataset"
     staged = rows.select("dataset", "measure", "Entity", "Code", "Year",
                          F.when(F.isnan("value"), F.lit(None).cast("double")).otherwise(F.col("value")).alias("value"))
-    staged.write.mode("overwrite").partitionBy("dataset").parquet(staged_path)
+    staged.write.partitionBy("dataset").parquet(staged_path)
     landed = spark.read.parquet(staged_path)
     summary = landed.groupBy("dataset").agg(
         F.min("measure").alias("value_column"),
@@ -69,7 +69,7 @@ def land_indicator_files(rows: DataFrame, landing_root: str) -> DataFrame:
     for item in summary.select("dataset", "value_column").collect():
         (landed.where(F.col("dataset") == item["dataset"])
                .select("Entity", "Code", "Year", F.col("value").alias(item["value_column"]))
-               .write.mode("overwrite").parquet(f"{landing_root}/{item['dataset']}"))
+               .write.parquet(f"{landing_root}/{item['dataset']}"))
     return summary
 
 

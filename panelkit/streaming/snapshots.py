@@ -123,9 +123,9 @@ def snapshot_stream(spark: SparkSession, landing: str, sink: str, checkpoint: st
 
 
 def forecast_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    from panelkit.session import output_path
+    from panelkit.session import run_path
 
-    return forecast_snapshot(spark, read_table(spark, root, "forecast_payloads"), output_path(spark, "forecast_snapshot"))
+    return forecast_snapshot(spark, read_table(spark, root, "forecast_payloads"), run_path(spark, "forecast_snapshot"))
 
 
 def json_series_job(spark: SparkSession, root: str) -> DataFrame:
