@@ -97,34 +97,61 @@ def _chunks(batches):
             yield part
 
 
-def _keys(batches):
-    """The run keys of each text. A key goes to its bucket at most twice from one chunk; what else
-    has the key there is known to repeat, and is marked so and dealt by text."""
+def _codes(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket (high half) and short key (low half) of run keys. Two keys with one code only cost a comparison."""
+    return ((keys >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)).view(np.int64)
+
+
+def _keys(batches, buckets):
+    """The short keys of each text, one row for each bucket and chunk: ``n`` keys for each of ``texts``.
+
+    At most two texts of a chunk send a key to its bucket. The other texts with the key are known
+    to share it, and their codes are dealt evenly.
+    """
+    turn = 0
     for rows in _chunks(batches):
-        found = [np.unique(runs(np.frombuffer(t, np.uint8))[0]) for t in rows["text"]]
-        out = pd.DataFrame({"key": np.concatenate(found).view(np.int64), "digest": np.repeat(rows["digest"].to_numpy(), [len(x) for x in found])})
+        found = [np.unique(_codes(runs(np.frombuffer(t, np.uint8))[0], buckets)) for t in rows["text"]]
+        out = pd.DataFrame({"code": np.concatenate(found), "text": np.repeat(rows["digest"].to_numpy(), [len(x) for x in found])})
         out = out.drop_duplicates()
-        out["shared"] = out.groupby("key").cumcount() > 1
-        yield out.assign(bucket=np.where(out["shared"], out["digest"], out["key"]))
+        known = out.groupby("code").cumcount() > 1
+        out["bucket"] = np.where(known, -1, out["code"].to_numpy() >> 32)
+        packed = []
+        for bucket, part in out.sort_values(["bucket", "text", "code"]).groupby("bucket"):
+            texts, n = np.unique(part["text"].to_numpy(), return_counts=True)
+            codes = part["code"].to_numpy()
+            turn += 1
+            packed.append((bucket if bucket >= 0 else (int(texts[0]) + turn) % buckets, bucket < 0, texts, n,
+                           (codes if bucket < 0 else codes.astype(np.uint32)).tobytes()))
+        yield pd.DataFrame(packed, columns=["bucket", "known", "texts", "n", "keys"])
 
 
 def _shared(batches):
-    """The keys of a bucket that several texts have, gathered by text."""
-    rows = pd.concat([pd.DataFrame({"key": [], "digest": [], "shared": []}).astype({"key": "int64", "digest": "int64", "shared": bool}), *batches])
-    digests = rows.groupby("key")["digest"]
-    rows = rows[rows["shared"] | (digests.transform("min") < digests.transform("max"))].sort_values("digest", kind="stable")
-    digest, starts = np.unique(rows["digest"].to_numpy(), return_index=True)
-    yield pd.DataFrame({"digest": digest, "keys": np.split(rows["key"].to_numpy(), starts[1:]) if len(digest) else []})
-
-
-def _cut(batches):
+    """The codes that several texts have, gathered by text."""
+    texts, codes = {True: [], False: []}, {True: [np.zeros(0, np.int64)], False: [np.zeros(0, np.int64)]}
+    for rows in batches:
+        for bucket, known, ids, n, keys in rows.itertuples(index=False):
+            codes[known].append(np.frombuffer(keys, np.int64) if known else np.frombuffer(keys, np.uint32).astype(np.int64) + (int(bucket) << 32))
+            texts[known].append(np.repeat(ids, n))
+    text, code = np.concatenate([codes[False][0], *texts[False]]), np.concatenate(codes[False])
+    order = np.lexsort((text, code))
+    text, code = text[order], code[order]
+    starts = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[:len(code)])
+    size = np.diff(np.concatenate([starts, [len(code)]]))
+    several = np.repeat(text[starts] != text[starts + size - 1], size)
+    text, code = np.concatenate([text[several], *texts[True]]), np.concatenate([code[several], *codes[True]])
+    order = np.argsort(text, kind="stable")
+    digest, starts = np.unique(text[order], return_index=True)
+    yield pd.DataFrame({"digest": digest, "keys": np.split(code[order], starts[1:]) if len(digest) else []})
+
+
+def _cut(batches, buckets):
     """The bytes of each run that may repeat. Of equal runs in a chunk, only that of the smallest
     document is sent; the others are already known to repeat it."""
     for rows in _chunks(batches):
         out = []
         for doc_id, text, lists in zip(rows["doc_id"], rows["text"], rows["keys"]):
             key, start, count = runs(np.frombuffer(text, np.uint8))
-            wanted = np.isin(key, np.concatenate(list(lists)).view(np.uint64))
+            wanted = np.isin(_codes(key, buckets), np.concatenate(list(lists)))
             out.extend((k, doc_id, a, n, text[a:a + n + LENGTH - 1]) for k, a, n in zip(
                 key[wanted].view(np.int64).tolist(), start[wanted].tolist(), count[wanted].tolist()))
         out = pd.DataFrame(out, columns=["bucket", "doc_id", "start", "count", "run"]).sort_values(["doc_id", "start"])
@@ -191,12 +218,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     named = cut_lineage(texts.select("doc_id", F.md5("text").alias("md5"), F.xxhash64("text").alias("digest")))
     first = named.groupBy("md5").agg(F.min("doc_id").alias("first"), F.first("digest").alias("digest"))
     shared = (texts.where(F.octet_length("text") >= LENGTH).select(F.xxhash64("text").alias("digest"), "text")
-              .mapInPandas(_keys, "key long, digest long, shared boolean, bucket long").repartition(partitions, "bucket")
+              .mapInPandas(lambda x: _keys(x, partitions), "bucket int, known boolean, texts array<long>, n array<int>, keys binary")
+              .repartitionById(partitions, F.col("bucket"))
               .mapInPandas(_shared, "digest long, keys array<long>"))
     shared = cut_lineage(shared.groupBy("digest").agg(F.collect_list("keys").alias("keys")).join(first, "digest").select("first", "keys"))
     spans = (texts.join(shared, F.col("doc_id") == F.col("first")).select("doc_id", "text", "keys")
-             .mapInPandas(_cut, "bucket long, doc_id long, start int, count int, run binary").repartition(partitions, "bucket")
+             .mapInPandas(lambda x: _cut(x, partitions), "bucket long, doc_id long, start int, count int, run binary").repartition(partitions, "bucket")
              .mapInPandas(_sorted, "doc_id long, start int, end int"))
-    spans = cut_lineage(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marks = named.join(first.select("md5", "first"), "md5").select("doc_id", "first").join(spans, "doc_id", "left")
     return texts.join(marks, "doc_id").mapInPandas(_remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
