@@ -15,7 +15,7 @@ SPAN = LENGTH - GRAM + 1
 PERIOD, COVER = 7, (0, 1, 3)  # any two places have a common step to places that are 0, 1 or 3 modulo 7
 TAIL = LENGTH - PERIOD + 1
 CHUNK_BYTES = 2_000_000
-BUCKET = 500_000
+BUCKET = 20_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,9 +60,9 @@ def _ranks(keys: list[np.ndarray]) -> np.ndarray:
 def smallest_owner(data: np.ndarray, places: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """For each suffix of ``data`` at ``places``: the smallest owner of a suffix with the same first LENGTH bytes.
 
-    The places in the difference cover are ranked once by their next TAIL bytes. Then
-    one bucket of suffixes at a time is sorted, by their first and last 8 bytes; what lies between is
-    settled by the rank of a cover place up to PERIOD - 1 bytes on, which any two equal suffixes share.
+    The places in the difference cover are ranked first, by their next TAIL bytes. Suffixes are
+    then sorted by their first and last 8 bytes; what lies between is settled by the rank
+    of a cover place up to PERIOD - 1 bytes on, which any two equal suffixes share.
     """
     word = words_at(data)
     inside = np.zeros(len(data) + PERIOD, bool)
@@ -71,21 +71,14 @@ def smallest_owner(data: np.ndarray, places: np.ndarray, owner: np.ndarray) -> n
     sample = np.flatnonzero(inside[:len(data) - TAIL + 1] & np.isin(np.arange(len(data) - TAIL + 1) % PERIOD, COVER))
     rank = np.zeros(len(data), np.int64)
     rank[sample] = _ranks([word[sample + i] for i in (*range(0, TAIL - 8, 8), TAIL - 8)])
-    smallest = owner.copy()
-    head = word[places]
-    bucket = (head * _MIX >> np.uint64(32)).astype(np.int64) % (len(places) // BUCKET + 1)
-    order = np.argsort(bucket, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-        at = places[part]
-        steps = np.array([[k for k in range(PERIOD) if (r + k) % PERIOD in COVER] for r in range(PERIOD)])[at % PERIOD]
-        tied = _ranks([head[part], word[at + LENGTH - 8]])
-        for step in range(PERIOD):
-            row = np.flatnonzero((steps == step).any(axis=1))
-            if len(row):
-                group = _ranks([tied[row], rank[at[row] + step]])
-                low = np.full(group.max() + 1, np.iinfo(np.int64).max)
-                np.minimum.at(low, group, owner[part[row]])
-                smallest[part[row]] = np.minimum(smallest[part[row]], low[group])
+    tied, smallest = _ranks([word[places], word[places + LENGTH - 8]]), owner.copy()
+    for step in range(PERIOD):
+        row = np.flatnonzero(np.isin((places + step) % PERIOD, COVER))
+        if len(row):
+            group = _ranks([tied[row], rank[places[row] + step]])
+            low = np.full(group.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(low, group, owner[row])
+            smallest[row] = np.minimum(smallest[row], low[group])
     return smallest
 
 
@@ -141,7 +134,8 @@ def _shared(batches):
     text, code = np.concatenate([text[several], *texts[True]]), np.concatenate([code[several], *codes[True]])
     order = np.argsort(text, kind="stable")
     digest, starts = np.unique(text[order], return_index=True)
-    yield pd.DataFrame({"digest": digest, "keys": np.split(code[order], starts[1:]) if len(digest) else []})
+    if len(digest):
+        yield pd.DataFrame({"digest": digest, "keys": np.split(code[order], starts[1:])})
 
 
 def _cut(batches, buckets):
@@ -162,7 +156,7 @@ def _cut(batches, buckets):
 
 
 def _sorted(batches):
-    """Sort the suffixes of a partition and return the spans that repeat a smaller document."""
+    """Sort the suffixes of a partition, a bucket at a time, and return the spans that repeat a smaller document."""
     rows = [b for b in batches if len(b)]
     if not rows:
         return
@@ -170,8 +164,12 @@ def _sorted(batches):
     known = rows["run"].isna()
     yield pd.DataFrame({"doc_id": rows["doc_id"], "start": rows["start"], "end": rows["start"] + rows["count"] + LENGTH - 1})[known]
     rows = rows[~known]
-    if not len(rows):
-        return
+    for _, bucket in rows.groupby(rows["bucket"].to_numpy() % (len(rows) // BUCKET + 1)):
+        yield _sort_bucket(bucket)
+
+
+def _sort_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+    """Spans of runs that repeat a smaller document; equal strings are in one bucket."""
     count = rows["count"].to_numpy()
     size = count + LENGTH - 1
     shift = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -181,7 +179,7 @@ def _sorted(batches):
     opens = np.flatnonzero(hit & np.concatenate([[True], ~hit[:-1] | (shift[1:] == 0)]))
     closes = np.flatnonzero(hit & np.concatenate([~hit[1:] | (shift[1:] == 0), [True]]))
     start = np.repeat(rows["start"].to_numpy(), count) + shift
-    yield pd.DataFrame({"doc_id": owner[opens], "start": start[opens], "end": start[closes] + LENGTH})
+    return pd.DataFrame({"doc_id": owner[opens], "start": start[opens], "end": start[closes] + LENGTH})
 
 
 def _remove(batches):
