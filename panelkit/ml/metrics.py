@@ -20,7 +20,7 @@ def metric_exprs(label: str = "label", prediction: str = "prediction") -> list[C
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(y - p)).alias("mae"),
         F.avg((y - p) * (y - p)).alias("mse"),
-        F.when(sst == 0, F.lit(None).cast("double")).otherwise(F.lit(1.0) - F.try_divide(sse, sst)).alias("r2"),
+        F.when(F.min(y) == F.max(y), F.lit(None).cast("double")).otherwise(F.lit(1.0) - F.try_divide(sse, sst)).alias("r2"),
         F.avg(signed_ape(y, p)).alias("mape"),
         F.avg(floored_ape(y, p)).alias("mape_abs"),
         F.try_divide(F.avg(F.abs(y - p)), F.avg(y)).alias("relative_mae"),

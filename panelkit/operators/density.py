@@ -34,7 +34,8 @@ def kde_grid(df: DataFrame, x: str, y: str, gridsize: int = 200, cut: float = 3.
         return empty
     h = np.array([[m["vx"], m["cxy"]], [m["cxy"], m["vy"]]]) * n ** (-1.0 / 3.0)
     det = float(np.linalg.det(h))
-    if not np.isfinite(det) or det <= 0:
+    constant = m["x0"] == m["x1"] or m["y0"] == m["y1"]
+    if constant or not np.isfinite(det) or det <= 1e-12 * h[0, 0] * h[1, 1]:
         return empty
     sx, sy = np.sqrt(h[0, 0]), np.sqrt(h[1, 1])
     gx = np.linspace(m["x0"] - cut * sx, m["x1"] + cut * sx, gridsize)

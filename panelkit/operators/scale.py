@@ -30,7 +30,7 @@ def scale_long(df: DataFrame, keys: Sequence[str], features: Sequence[str], how:
     stats = fitted if fitted is not None else fit_scaler(df, features)
     x = F.col("x")
     if how == "standard":
-        value = F.when(x.isNull(), None).when(F.col("std") == 0, F.lit(0.0)).otherwise((x - F.col("mean")) / F.col("std"))
+        value = F.when(x.isNull(), None).when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise((x - F.col("mean")) / F.col("std"))
     elif how == "minmax":
         span = F.col("max") - F.col("min")
         value = F.when(x.isNull(), None).when(span == 0, F.lit(0.0)).otherwise((x - F.col("min")) / span)

@@ -42,14 +42,17 @@ def pearson_r(sxy: Column, sxx: Column, syy: Column) -> Column:
 
 def corr_with_target(df: DataFrame, target: str, features: Sequence[str],
                      group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group..., feature, n, r) of each feature with ``target`` within each group."""
+    """(group..., feature, n, r) of each feature with ``target`` within each group; r is NULL if a side is constant."""
     long = _unpivot(df.withColumn("_y", q(target).cast("double")), [*group_cols, "_y"], features)
     y, x = F.col("_y"), F.col("x")
+    complete = x.isNotNull() & y.isNotNull()
+    varies = [F.min(F.when(complete, c)) < F.max(F.when(complete, c)) for c in (x, y)]
     agg = long.groupBy(*[q(g) for g in group_cols], "feature").agg(
-        F.count(F.when(x.isNotNull() & y.isNotNull(), 1)).alias("n"),
+        F.count(F.when(complete, 1)).alias("n"), (varies[0] & varies[1]).alias("varies"),
         F.regr_sxy(y, x).alias("sxy"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
     )
-    return agg.select(*[q(g) for g in group_cols], "feature", "n", pearson_r(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("r"))
+    return agg.select(*[q(g) for g in group_cols], "feature", "n",
+                      F.when(F.col("varies"), pearson_r(F.col("sxy"), F.col("sxx"), F.col("syy"))).alias("r"))
 
 
 PAIR_SCHEMA = "a int, b int, n long, ma double, mb double, m2a double, m2b double, c double"
