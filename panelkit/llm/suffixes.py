@@ -119,7 +119,7 @@ def _keys(batches, buckets):
 
 
 def _shared(batches):
-    """The codes that several texts have, gathered by text."""
+    """Each text with each of the codes that it shares with other texts."""
     texts, codes = {True: [], False: []}, {True: [np.zeros(0, np.int64)], False: [np.zeros(0, np.int64)]}
     for rows in batches:
         for bucket, known, ids, n, keys in rows.itertuples(index=False):
@@ -131,11 +131,7 @@ def _shared(batches):
     starts = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[:len(code)])
     size = np.diff(np.concatenate([starts, [len(code)]]))
     several = np.repeat(text[starts] != text[starts + size - 1], size)
-    text, code = np.concatenate([text[several], *texts[True]]), np.concatenate([code[several], *codes[True]])
-    order = np.argsort(text, kind="stable")
-    digest, starts = np.unique(text[order], return_index=True)
-    if len(digest):
-        yield pd.DataFrame({"digest": digest, "keys": np.split(code[order], starts[1:])})
+    yield pd.DataFrame({"digest": np.concatenate([text[several], *texts[True]]), "key": np.concatenate([code[several], *codes[True]])})
 
 
 def _cut(batches, buckets):
@@ -143,9 +139,9 @@ def _cut(batches, buckets):
     document is sent; the others are already known to repeat it."""
     for rows in _chunks(batches):
         out = []
-        for doc_id, text, lists in zip(rows["doc_id"], rows["text"], rows["keys"]):
+        for doc_id, text, own in zip(rows["doc_id"], rows["text"], rows["keys"]):
             key, start, count = runs(np.frombuffer(text, np.uint8))
-            wanted = np.isin(_codes(key, buckets), np.concatenate(list(lists)))
+            wanted = np.isin(_codes(key, buckets), own)
             out.extend((k, doc_id, a, n, text[a:a + n + LENGTH - 1]) for k, a, n in zip(
                 key[wanted].view(np.int64).tolist(), start[wanted].tolist(), count[wanted].tolist()))
         out = pd.DataFrame(out, columns=["bucket", "doc_id", "start", "count", "run"]).sort_values(["doc_id", "start"])
@@ -218,8 +214,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     shared = (texts.where(F.octet_length("text") >= LENGTH).select(F.xxhash64("text").alias("digest"), "text")
               .mapInPandas(lambda x: _keys(x, partitions), "bucket int, known boolean, texts array<long>, n array<int>, keys binary")
               .repartitionById(partitions, F.col("bucket"))
-              .mapInPandas(_shared, "digest long, keys array<long>"))
-    shared = cut_lineage(shared.groupBy("digest").agg(F.collect_list("keys").alias("keys")).join(first, "digest").select("first", "keys"))
+              .mapInPandas(_shared, "digest long, key long"))
+    shared = cut_lineage(shared.groupBy("digest").agg(F.collect_list("key").alias("keys")).join(first, "digest").select("first", "keys"))
     spans = (texts.join(shared, F.col("doc_id") == F.col("first")).select("doc_id", "text", "keys")
              .mapInPandas(lambda x: _cut(x, partitions), "bucket long, doc_id long, start int, count int, run binary").repartition(partitions, "bucket")
              .mapInPandas(_sorted, "doc_id long, start int, end int"))
