@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import cut_lineage
+
 WINDOW = 13
 SHINGLE = 3
 BLOCK_BYTES = 32_000_000
@@ -46,6 +48,7 @@ class Block:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words(text)]
             if ids:
                 self.items.append((item_id, np.array(ids)))
+        self.shortest = min((min(WINDOW, len(ids)) for _, ids in self.items), default=0)
         self.widths = sorted({min(SHINGLE, len(ids)) for _, ids in self.items})
         self.keys = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
             shingle_keys(ids, min(SHINGLE, len(ids))) for _, ids in self.items]))
@@ -69,21 +72,33 @@ class Block:
         self.keys = np.array(sorted(self.postings), np.uint64)
 
     def find(self, ids: np.ndarray):
-        """(place, key) of every one of the block's shingles in a run of word numbers."""
+        """(width, places, keys) of all of the block's shingles in a run of word numbers."""
         for width in self.widths:
             keys = shingle_keys(ids, width)
             at = np.flatnonzero(keys)
             if len(at) and len(self.keys):
                 near = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
                 at = at[self.keys[near] == keys[at]]
-                yield at, keys[at]
-
-    def matches(self, ids: np.ndarray, low: int, high: int, at: int, key: int):
-        """(item, start, end) where item windows stand whole around a shingle, inside one document."""
+                yield width, at, keys[at]
+
+    def candidates(self, ids: np.ndarray) -> np.ndarray:
+        """Places of the words in runs of the block's shingles that are long enough for a window."""
+        inside = np.zeros(len(ids), bool)
+        for width, at, _ in self.find(ids):
+            for i in range(width):
+                inside[at + i] = True
+        places = np.flatnonzero(inside)
+        if not len(places):
+            return places
+        lengths = np.diff(np.concatenate([[0], np.flatnonzero(np.diff(places) != 1) + 1, [len(places)]]))
+        return places[np.repeat(lengths >= self.shortest, lengths)]
+
+    def matches(self, ids: np.ndarray, at: int, key: int):
+        """(item, start, end) where item windows stand whole around a shingle."""
         for n, i in self.postings[key]:
             item = self.items[n][1]
             size, shift = min(WINDOW, len(item)), at - i
-            first, last = max(0, i - size + 1, low - shift), min(len(item), i + size, high - shift)
+            first, last = max(0, i - size + 1, -shift), min(len(item), i + size, len(ids) - shift)
             if last - first < size:
                 continue
             same = item[first:last] == ids[first + shift:last + shift]
@@ -112,6 +127,16 @@ def _chunks(batches, vocabulary):
             yield doc_ids, np.array(numbers), np.array(ends)
 
 
+def _joined(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Candidate words of many documents as one run, -1 wherever words do not adjoin: numbers, places, row numbers."""
+    owner = np.repeat(np.arange(len(rows)), rows["places"].str.len().to_numpy(np.int64))
+    if not len(owner):
+        return owner, owner, owner
+    places, numbers = (np.concatenate(rows[c].to_list()).astype(np.int64) for c in ("places", "numbers"))
+    breaks = np.flatnonzero((np.diff(places) != 1) | (np.diff(owner) != 0)) + 1
+    return tuple(np.insert(values, breaks, -1) for values in (numbers, places, owner))
+
+
 def _blocks(benchmark: DataFrame):
     items, size = [], 0
     for row in benchmark.toLocalIterator():
@@ -130,9 +155,9 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     A window is WINDOW consecutive words of an item, or a whole shorter item. Returns doc_id,
     n_words, n_hit (words inside an occurrence of a window) and items (ids of the items with
     occurring windows). The benchmark is broadcast in blocks of BLOCK_BYTES, so it may have any
-    size. For each block a first pass counts its shingles in the corpus; a second joins each
-    window's rarest shingle, checks that the window fits into the document there, and compares
-    all its words. Null and empty texts have no words; items without words match nothing; rows
+    size. For each block, one pass over the texts keeps the runs of words that could hold a window.
+    Over these, shingles are counted, each window's rarest one is joined, and all words of the
+    window are compared. Null and empty texts have no words; items without words match nothing; rows
     with the same doc_id are judged as one document. Other columns are ignored.
     """
     spark = documents.sparkSession
@@ -141,36 +166,47 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in _blocks(benchmark.select("item_id", F.col("text").cast("binary").alias("text"))):
         shared = spark.sparkContext.broadcast(block)
 
+        def narrow(batches, shared=shared):
+            own = shared.value
+            for doc_ids, ids, ends in _chunks(batches, own.vocabulary):
+                starts, places = np.concatenate([[0], ends[:-1]]), own.candidates(ids)
+                cuts = np.searchsorted(places, ends[:-1])
+                yield pd.DataFrame({
+                    "doc_id": doc_ids, "n_words": ends - starts - 1,
+                    "places": [p - start for p, start in zip(np.split(places, cuts), starts)],
+                    "numbers": np.split(ids[places], cuts)})
+
+        narrowed = cut_lineage(rows.mapInPandas(narrow, "doc_id long, n_words long, places array<int>, numbers array<int>"))
+
         def count(batches, shared=shared):
             own = shared.value
             total = np.zeros(len(own.keys), np.int64)
-            for _, ids, _ in _chunks(batches, own.vocabulary):
-                for _, keys in own.find(ids):
+            for batch in batches:
+                for _, _, keys in own.find(_joined(batch)[0]):
                     total += np.bincount(np.searchsorted(own.keys, keys), minlength=len(total))
             seen = np.flatnonzero(total)
             yield pd.DataFrame({"key": own.keys[seen].view(np.int64), "n": total[seen]})
 
-        counts = rows.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+        counts = narrowed.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
         block.choose_prefixes(dict(zip(counts["key"].to_numpy().view(np.uint64).tolist(), counts["n"])))
         ready = spark.sparkContext.broadcast(block)
 
         def match(batches, shared=ready):
             own = shared.value
-            for doc_ids, ids, ends in _chunks(batches, own.vocabulary):
-                starts = np.concatenate([[0], ends[:-1]])
+            for batch in batches:
+                ids, places, owner = _joined(batch)
                 spans, items = defaultdict(set), defaultdict(set)
-                for at, keys in own.find(ids):
-                    for place, key, d in zip(at.tolist(), keys.tolist(), np.searchsorted(ends, at, side="right").tolist()):
-                        for n, a, b in own.matches(ids, starts[d], ends[d] - 1, place, key):
-                            spans[d].add((int(a - starts[d]), int(b - starts[d])))
-                            items[d].add(own.items[n][0])
-                yield pd.DataFrame({
-                    "doc_id": doc_ids, "n_words": ends - starts - 1,
-                    "spans": [[{"start": a, "end": b} for a, b in sorted(spans.get(d, ()))] for d in range(len(doc_ids))],
-                    "items": [list(items.get(d, ())) for d in range(len(doc_ids))]})
+                for _, at, keys in own.find(ids):
+                    for place, key in zip(at.tolist(), keys.tolist()):
+                        for n, a, b in own.matches(ids, place, key):
+                            spans[owner[place]].add((int(places[a]), int(places[b - 1]) + 1))
+                            items[owner[place]].add(own.items[n][0])
+                yield batch[["doc_id", "n_words"]].assign(
+                    spans=[[{"start": a, "end": b} for a, b in sorted(spans.get(d, ()))] for d in range(len(batch))],
+                    items=[list(items.get(d, ())) for d in range(len(batch))])
 
         kind = benchmark.schema["item_id"].dataType.simpleString()
-        found.append(rows.mapInPandas(match, f"doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<{kind}>"))
+        found.append(narrowed.mapInPandas(match, f"doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<{kind}>"))
     union = found[0]
     for more in found[1:]:
         union = union.unionAll(more)
