@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import running_total
+from panelkit.llm.common import running_total, stored
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # Control strings that must not stand inside a text: any <|...|>, and <s>, </s>, [INST], [/INST].
@@ -41,30 +41,31 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     rows = turns.select(
         "conv_id", "turn", F.struct("turn", "role", "text").alias("key"), role.alias("role"), head.alias("head"), escape(text).alias("body"))
     rows = rows.select("*", F.concat("head", "body", F.lit(END)).alias("piece")).withColumn("tokens", F.regexp_count("piece", F.lit(TOKEN)))
-    opening = (rows.groupBy("conv_id").agg(F.min_by(F.struct("role", "piece", "tokens"), "key").alias("system"))
+    opening = (rows.groupBy("conv_id").agg(F.min_by(F.struct("role", "tokens"), "key").alias("system"))
                .where("system.role = 'system'"))
     rows = rows.join(opening, "conv_id", "left")
     room = F.greatest(F.lit(1), budget - history - F.coalesce("system.tokens", F.lit(0)))
     rows = running_total(rows, "conv_id", F.floor(F.col("turn") / TURNS_PER_BUCKET), [F.col("key")], F.col("tokens"), "start")
     cell, last = F.floor(F.col("start") / room), F.floor((F.col("start") + F.col("tokens") - 1) / room)
-    rows = rows.select("conv_id", "role", "head", "body", "piece", "tokens", "start", "system.piece", room.alias("room"),
-                       cell.alias("cell"), (last > cell).alias("crosses")).toDF(
-        "conv_id", "role", "head", "body", "piece", "tokens", "start", "system", "room", "cell", "crosses")
+    rows = stored(rows.select(
+        "conv_id", "role", "piece", F.length("head").alias("text_at"), F.length("body").alias("text_length"), "start",
+        F.col("system").isNotNull().alias("has_system"), room.alias("room"), cell.alias("cell"), (last > cell).alias("crosses")))
     windows = rows.groupBy("conv_id", "cell", "crosses").agg(
-        F.min("start").alias("first"), F.max("room").alias("room"), F.first("system").alias("system"))
+        F.min("start").alias("first"), F.max("room").alias("room"), F.max("has_system").alias("has_system"))
     near = windows.select("conv_id", "first", F.explode(F.sequence(
         F.floor(F.greatest(F.lit(0), F.col("first") - history) / F.col("room")), F.floor(F.col("first") / F.col("room")))).alias("cell"))
     nothing = F.lit(None).cast("struct<start:int,length:int>")
     new = rows.join(windows.select("conv_id", "cell", "crosses", "first"), ["conv_id", "cell", "crosses"]).select(
         "conv_id", "first", F.lit(2).alias("part"), "start", "piece",
-        F.when(F.col("role") == "assistant", F.struct(F.length("head").alias("start"), F.length("body").alias("length")))
+        F.when(F.col("role") == "assistant", F.struct(F.col("text_at").alias("start"), F.col("text_length").alias("length")))
         .otherwise(nothing).alias("loss"))
     repeated = (near.join(rows, ["conv_id", "cell"])
                 .where((F.col("start") < F.col("first")) & (F.col("start") >= F.col("first") - history)
-                       & ~((F.col("start") == 0) & F.col("system").isNotNull()))
+                       & ~((F.col("start") == 0) & F.col("has_system")))
                 .select("conv_id", "first", F.lit(1).alias("part"), "start", "piece", nothing.alias("loss")))
-    system = (windows.where("first > 0 and system is not null")
-              .select("conv_id", "first", F.lit(0).alias("part"), F.lit(0).cast("long").alias("start"), F.col("system").alias("piece"), nothing.alias("loss")))
+    system = (windows.where("first > 0 and has_system").select("conv_id", "first")
+              .join(rows.where("start = 0 and has_system").select("conv_id", "start", "piece"), "conv_id")
+              .select("conv_id", "first", F.lit(0).alias("part"), "start", "piece", nothing.alias("loss")))
     pieces = new.unionByName(repeated).unionByName(system).groupBy("conv_id", "first").agg(
         F.sort_array(F.collect_list(F.struct("part", "start", "piece", "loss"))).alias("pieces"))
     ends = F.aggregate("pieces", F.array(F.lit(0)), lambda at, p: F.concat(at, F.array(F.element_at(at, -1) + F.length(p["piece"]))))

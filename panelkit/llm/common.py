@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.session import ensure_checkpoint_dir
+
 SPACES = r"[^\x20\x09-\x0D]+"  # a word: a run without space, tab, line feed, vertical tab, form feed, return
 WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # a word of lower-cased text: ASCII letters and digits, and all of non-ASCII
 ROWS_PER_BUCKET = 20_000
@@ -14,6 +18,13 @@ def table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a new folder under the checkpoint folder and read back, so that later steps don't repeat their work."""
+    path = f"{ensure_checkpoint_dir(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case text so that its ASCII words equal those of an A-Z-only lower-casing.
 
