@@ -11,7 +11,7 @@ year and zero-filled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.numeric import ratio
@@ -173,6 +173,54 @@ def top_destinations_job(spark: SparkSession, root: str) -> DataFrame:
             .orderBy(F.col("mean_arrivals").desc(), F.col("Entity").asc()))
 
 
+def arrivals_leaders(features: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` most visited names of each year, with their rank among all names of the year before."""
+    yearly = features.where(F.col(TARGET).isNotNull()).groupBy("year", "name").agg(F.max(TARGET).alias("arrivals"))
+    ranked = yearly.withColumn("rank", F.row_number().over(
+        Window.partitionBy("year").orderBy(F.col("arrivals").desc(), F.col("name").asc())))
+    before = ranked.select((F.col("year") + 1).alias("year"), "name", F.col("rank").alias("previous_rank"))
+    return (ranked.where(F.col("rank") <= top).join(before, ["year", "name"], "left")
+            .select("year", "rank", "name", "arrivals", "previous_rank").orderBy("year", "rank"))
+
+
+def arrivals_leaders_job(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most visited entities of each year."""
+    return arrivals_leaders(Inputs(spark, root).ml_features())
+
+
+def entity_coverage(climate: DataFrame, health: DataFrame, tourism: DataFrame, cultural: DataFrame) -> DataFrame:
+    """Distinct years of each name per subject table, and the merge step that leaves no row of the name.
+
+    The merges keep a year only if every table so far has it, so one pass over the distinct
+    (name, year) pairs gives what each merge keeps.
+    """
+    tables = {"climate": climate, "health": health, "tourism": tourism}
+    pairs = None
+    for table, df in tables.items():
+        marked = df.select("name", "year", *[F.lit(t == table).alias(t) for t in tables], F.lit(False).alias("cultural"))
+        pairs = marked if pairs is None else pairs.unionByName(marked)
+    pairs = pairs.unionByName(cultural.select("name", F.lit(None).cast("int").alias("year"), *[F.lit(False).alias(t) for t in tables],
+                                              F.lit(True).alias("cultural")))
+    years = pairs.where(F.col("name").isNotNull()).groupBy("name", "year").agg(
+        *[F.max(t).alias(t) for t in [*tables, "cultural"]])
+    c, h, t = (F.col(x) for x in tables)
+    per = years.groupBy("name").agg(
+        F.count_if(c).cast("int").alias("climate_years"), F.count_if(h).cast("int").alias("health_econ_years"),
+        F.count_if(t).cast("int").alias("tourism_years"), F.max("cultural").alias("in_cultural"),
+        F.count_if(c & h).alias("_two"), F.count_if(c & h & t).cast("int").alias("_three"))
+    return per.select(
+        "name", "climate_years", "health_econ_years", "tourism_years", "in_cultural",
+        F.when(F.col("in_cultural"), F.col("_three")).otherwise(0).alias("panel_years"),
+        F.when(F.col("climate_years") == 0, "climate_year").when(F.col("_two") == 0, "health_econ_year")
+        .when(F.col("_three") == 0, "tourism_year").when(~F.col("in_cultural"), "cultural").alias("lost_at"))
+
+
+def entity_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where entities drop out on their way into the feature panel."""
+    inputs = Inputs(spark, root)
+    return entity_coverage(inputs.climate_year(), inputs.health_econ_year(), inputs.tourism_year(), inputs.cultural())
+
+
 def entity_series_job(spark: SparkSession, root: str, entity: str = "United States") -> DataFrame:
     panel = _panel(spark, root)
     return (panel.where(F.col("Entity") == entity)
