@@ -37,19 +37,22 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     ignored. No conversations, no rows.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    head = F.concat(F.lit(START), escape(role), F.lit(SEPARATOR))
-    rows = turns.select(
-        "conv_id", "turn", F.struct("turn", "role", "text").alias("key"), role.alias("role"), head.alias("head"), escape(text).alias("body"))
-    rows = rows.select("*", F.concat("head", "body", F.lit(END)).alias("piece")).withColumn("tokens", F.regexp_count("piece", F.lit(TOKEN)))
-    opening = (rows.groupBy("conv_id").agg(F.min_by(F.struct("role", "tokens"), "key").alias("system"))
-               .where("system.role = 'system'"))
+    head, body = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR)), escape(F.col("text"))
+    # Counting tokens is the costly step, so the counts are stored before several steps read them.
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    rows = stored(rows.withColumn("tokens", F.regexp_count(F.concat(head, body, F.lit(END)), F.lit(TOKEN))))
+    order = ["turn", "role", "text"]
+    opening = (rows.groupBy("conv_id").agg(F.min(F.struct(*order, "tokens")).alias("system"))
+               .where("system.role = 'system'").select("conv_id", F.col("system.tokens").alias("system_tokens")))
     rows = rows.join(opening, "conv_id", "left")
-    room = F.greatest(F.lit(1), budget - history - F.coalesce("system.tokens", F.lit(0)))
-    rows = running_total(rows, "conv_id", F.floor(F.col("turn") / TURNS_PER_BUCKET), [F.col("key")], F.col("tokens"), "start")
+    room = F.greatest(F.lit(1), budget - history - F.coalesce("system_tokens", F.lit(0)))
+    rows = running_total(rows, "conv_id", F.floor(F.col("turn") / TURNS_PER_BUCKET), [F.col(c) for c in order], F.col("tokens"), "start")
     cell, last = F.floor(F.col("start") / room), F.floor((F.col("start") + F.col("tokens") - 1) / room)
+    rows = rows.select("conv_id", "role", head.alias("head"), body.alias("body"), "start", F.col("system_tokens").isNotNull().alias("has_system"),
+                       room.alias("room"), cell.alias("cell"), (last > cell).alias("crosses"))
     rows = stored(rows.select(
-        "conv_id", "role", "piece", F.length("head").alias("text_at"), F.length("body").alias("text_length"), "start",
-        F.col("system").isNotNull().alias("has_system"), room.alias("room"), cell.alias("cell"), (last > cell).alias("crosses")))
+        "conv_id", "role", F.concat("head", "body", F.lit(END)).alias("piece"), F.length("head").alias("text_at"),
+        F.length("body").alias("text_length"), "start", "has_system", "room", "cell", "crosses"))
     windows = rows.groupBy("conv_id", "cell", "crosses").agg(
         F.min("start").alias("first"), F.max("room").alias("room"), F.max("has_system").alias("has_system"))
     near = windows.select("conv_id", "first", F.explode(F.sequence(
