@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from panelkit.functions.hashing import unit_hash
 from panelkit.ml.linear import centred_moments
 from panelkit.ml.parallel import matrix, prepare, run_round
-from panelkit.session import ship_package
+from panelkit.operators.rank import global_row_number
+from panelkit.session import cut_lineage, ship_package
 
 
 def _shapes(d: int, hidden: tuple[int, ...]) -> list[tuple[int, int]]:
@@ -65,8 +66,11 @@ class DenseRegressor:
     def fit(self, frame: DataFrame, d: int, keys=("Entity", "Year")) -> "DenseRegressor":
         """Train on ``frame`` (its validation share held out); fills ``history`` per epoch."""
         key_cols = [F.col(k) for k in keys]
-        tagged = frame.withColumn("_order", unit_hash(self.seed, *key_cols)).withColumn(
-            "_val", (unit_hash(self.seed + 1, *key_cols) / F.lit(4294967296.0)) < F.lit(self.validation))
+        n_rows = frame.count()
+        ranked = global_row_number(frame.withColumn("_draw", unit_hash(self.seed + 1, *key_cols)),
+                                   [F.col("_draw"), *key_cols, F.col("features"), F.col("label")], out="_rank", rows=n_rows)
+        tagged = cut_lineage(ranked.withColumn("_order", unit_hash(self.seed, *key_cols)).withColumn(
+            "_val", F.col("_rank") < round(self.validation * n_rows)).drop("_draw", "_rank"))
         train_only = tagged.where(~F.col("_val"))
         flat = train_only.select(*[F.col("features")[i].alias(f"f{i}") for i in range(d)], F.col("label"))
         n, mean, m2 = centred_moments(flat, [f"f{i}" for i in range(d)] + ["label"])
