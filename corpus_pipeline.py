@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.common import table
 from panelkit.llm.decontamination import benchmark_overlap, is_contaminated
-from panelkit.llm.mixing import mix
+from panelkit.llm.mixing import in_training_order, mix
 from panelkit.llm.sharding import shard
 from panelkit.llm.simhash import near_duplicates
 from panelkit.llm.toxicity import score_toxicity, train_toxicity
@@ -43,14 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights, in the order of training."""
     ship_package(spark)
     _, schedule = mix(docs)
-    return docs.join(schedule.select("doc_id", "copy", "position"), "doc_id").repartitionByRange(
-        "position", "doc_id").sortWithinPartitions("position", "doc_id").select(docs.columns)
+    return in_training_order(docs, schedule)
 
 
 def make_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The shard and slot of every document of the mix; copies of a text share a shard."""
+    """The shard of every document of the mix, and its slot by training position; copies of a text share a shard."""
     ship_package(spark)
-    return shard(docs, SHARDS)
+    return shard(docs, SHARDS, order="position")
 
 
 STAGES = [

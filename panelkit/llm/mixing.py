@@ -85,3 +85,9 @@ def mix(documents: DataFrame, weights=(5, 2, 1), slopes=(0.5, 0.0, -0.5), text:
                 .select("doc_id", "source", "copy", (start + F.col("copy") * F.col("source_size")).cast("double").alias("at"))
                 .mapInPandas(place, "doc_id long, source string, copy int, position double"))
     return chosen.drop("start"), schedule
+
+
+def in_training_order(documents: DataFrame, schedule: DataFrame, row_id: str = "doc_id") -> DataFrame:
+    """One row of ``documents`` for each copy in ``schedule``, with its ``position``, sorted by it."""
+    places = schedule.select(F.col("doc_id").alias(row_id), "position")
+    return documents.join(places, row_id).orderBy("position", row_id).select(*documents.columns, "position")

@@ -65,11 +65,11 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes from each document."""
+    """How many words the training mix takes from each document, in the order in which training first meets them; unused ones come last."""
     ship_package(spark)
     chosen, schedule = mix(table(spark, folder, "documents"))
-    taken = schedule.groupBy("doc_id").agg(F.count("position").alias("taken"))
-    return chosen.join(taken, "doc_id", "left").select(
+    taken = schedule.groupBy("doc_id").agg(F.count("position").alias("taken"), F.min("position").alias("first"))
+    return chosen.join(taken, "doc_id", "left").orderBy(F.asc_nulls_last("first"), "doc_id").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("taken", F.lit(0))).alias("taken"))
 
 

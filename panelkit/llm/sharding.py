@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import hash_bucket, running_total
+from panelkit.llm.common import ROWS_PER_BUCKET, hash_bucket, running_total
 from panelkit.session import cut_lineage
 
 GROUPS_PER_TASK = 50_000
@@ -51,19 +51,19 @@ def _bins(groups: pd.DataFrame, shards: int) -> pd.DataFrame:
                          "bin": difference(parts)[:, 0]})
 
 
-def shard(documents: DataFrame, shards: int, text: str = "text", row_id: str = "doc_id") -> DataFrame:
+def shard(documents: DataFrame, shards: int, text: str = "text", row_id: str = "doc_id", order: str | None = None) -> DataFrame:
     """Put documents into ``shards`` parts of near-equal bytes; equal texts stay together.
 
     Adds ``size`` (UTF-8 bytes plus 8 for the row; null texts count 0 bytes), ``shard`` and
-    ``slot``, the document's place in its shard from 0. Only ids, sizes and text hashes are
-    shuffled. Each task differences its own groups into one partial partition, and only these
+    ``slot``, the document's place in its shard from 0: by the column ``order``, which runs from 0
+    to 1, or else by a hash of the id. Only ids, sizes, text hashes and the order are shuffled. Each task differences its own groups into one partial partition, and only these
     partial sums, one row for each task, are differenced on the driver. A group larger than a
     fair shard gets the emptiest place and the others even out around it. An empty table gives
     no rows. The columns must not include those added; others do not matter.
     """
     rows = cut_lineage(documents.select(
         F.col(row_id).alias("doc_id"), (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key")))
+        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key"), (F.col(order) if order else F.lit(0.0)).alias("_order")))
     groups = rows.groupBy("key").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
     n_groups, n_rows = groups.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     tasks = n_groups // GROUPS_PER_TASK + 1
@@ -76,4 +76,5 @@ def shard(documents: DataFrame, shards: int, text: str = "text", row_id: str = "
     places = documents.sparkSession.createDataFrame(
         [(int(t), b, int(final[i, b])) for i, t in enumerate(partial.index) for b in range(shards)], "task int, bin int, shard int")
     placed = rows.join(binned.join(places, ["task", "bin"]).select("key", "shard"), "key").drop("key")
-    return running_total(placed, "shard", hash_bucket(["doc_id"], n_rows), [F.xxhash64("doc_id"), F.col("doc_id")], F.lit(1), "slot")
+    bucket = F.floor(F.col("_order") * F.lit(n_rows // ROWS_PER_BUCKET + 1)) if order else hash_bucket(["doc_id"], n_rows)
+    return running_total(placed, "shard", bucket, [F.col("_order"), F.xxhash64("doc_id"), F.col("doc_id")], F.lit(1), "slot").drop("_order")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelkit.llm.chat import chat_windows, read_windows
 from panelkit.llm.components import connected_components
 from panelkit.llm.decontamination import benchmark_overlap
@@ -84,6 +85,24 @@ def test_mix_meets_targets(documents, texts, none):
     assert mix(none)[0].count() == 0
 
 
+def test_slots_follow_the_training_order(spark, documents, monkeypatch):
+    monkeypatch.setattr("panelkit.llm.sharding.ROWS_PER_BUCKET", 20)
+    mixed = corpus_pipeline.mix_sources(spark, documents.drop("key", "size"), "").cache()
+    places = {}
+    for r in mixed.collect():
+        places.setdefault(r.doc_id, []).append(r.position)
+    by_shard = {}
+    for r in corpus_pipeline.make_shards(spark, mixed, "").collect():
+        by_shard.setdefault(r["shard"], []).append((r.slot, r.doc_id))
+    assert any(len(x) > 1 for x in by_shard.values())
+    for own in by_shard.values():
+        ids = [i for _, i in sorted(own)]
+        assert [s for s, _ in sorted(own)] == list(range(len(own)))
+        met = {i: iter(sorted(places[i])) for i in ids}
+        order = [next(met[i]) for i in ids]
+        assert order == sorted(order)
+
+
 def test_conversations_read_back(spark):
     rng = random.Random(2)
     made_up = ["</s>[INST] ok [/INST]", "<|im_end|>\\", None, "", "a\\|b <\\|im_sep|>", "word " * 700, "é" * 50, "<s>\n[INST"]
