@@ -100,6 +100,31 @@ def word_scores(docs, training):
             for d, t in docs for w in [tokens(t)]}
 
 
+def tree_scores(docs, training, longest, least, divergence, prior):
+    """{doc_id: log10 probability by the suffix tree}"""
+    tokens = lambda t: [None, *SPACED.findall(lower(t)), None]
+    after = defaultdict(Counter)
+    for w in map(tokens, training):
+        for i in range(1, len(w)):
+            for size in range(min(longest, i) + 1):
+                after[tuple(w[i - size:i])][w[i]] += 1
+    single, states = after[()], set()
+    below = sum(single.values()) + .5 * (len(single) + 1)
+
+    def chance(context, word):
+        if not context:
+            return (single[word] + .5) / below
+        shorter = chance(context[1:], word)
+        return (after[context][word] + prior * shorter) / (sum(after[context].values()) + prior) if context in states else shorter
+
+    for context in sorted(after, key=len)[1:]:
+        n = sum(after[context].values())
+        if n >= least and sum(c * math.log(c / n / chance(context[1:], w)) for w, c in after[context].items()) >= divergence:
+            states.add(context)
+    reach = lambda w, i: tuple(w[max(0, i - longest):i])
+    return {d: sum(math.log10(chance(reach(w, i), w[i])) for i in range(1, len(w))) for d, t in docs for w in [tokens(t)]}
+
+
 def conversation(turns):
     """(n_turns, digest of roles and texts, learned text) of (turn, role, text) rows"""
     turns = sorted((t, r or "", x or "") for t, r, x in turns)

@@ -11,7 +11,7 @@ import corpus_pipeline
 from panelkit.llm.chat import chat_windows, read_windows
 from panelkit.llm.components import connected_components
 from panelkit.llm.decontamination import benchmark_overlap
-from panelkit.llm.language_model import score_texts
+from panelkit.llm.language_model import DIVERGENCE, LEAST_COUNT, LONGEST, PRIOR, score_texts
 from panelkit.llm.licenses import PHRASES, scan_licenses
 from panelkit.llm.mixing import mix
 from panelkit.llm.neighbours import nearest
@@ -184,6 +184,23 @@ def test_language_model(documents, texts, none):
     assert score_texts(none, training).count() == 0 and score_texts(documents, none).count() == len(texts)
 
 
+def test_language_model_equals_a_plain_tree(documents, texts):
+    expected = plain.tree_scores(texts, [t for _, t in texts], LONGEST, LEAST_COUNT, DIVERGENCE, PRIOR)
+    rows = score_texts(documents, documents).collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(expected)
+    assert sum(r.score - r.base_score for r in rows) > 100
+
+
+def test_language_model_keeps_long_contexts_that_are_a_small_share(spark):
+    """Made-up texts: what follows "between them" depends on the word before, in 80 of 400,000 words."""
+    filler = [" ".join(f"w{(i * j) % 997}" for j in range(1, 2001)) for i in range(1, 201)]
+    pairs = ["north between them ice", "south between them sand"]
+    training = spark.createDataFrame([(t,) for t in filler + 40 * pairs], "text string")
+    asked = spark.createDataFrame([(1, pairs[0]), (2, "north between them sand")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(asked, training).collect()}
+    assert score[1] > score[2] + 0.5
+
+
 def test_toxicity_finds_unseen_spellings(spark):
     """Made-up words stand for insults; the held-out texts spell them with another ending."""
     rng = random.Random(3)
