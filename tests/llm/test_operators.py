@@ -152,6 +152,11 @@ def test_near_duplicates(documents, texts, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_repeated_rows_are_near_duplicates(spark, documents):
+    kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, documents.union(documents), "").collect()]
+    assert sorted(kept) == sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect())
+
+
 def test_trie_finds_all_pairs():
     rng = np.random.default_rng(4)
     near = rng.integers(0, 2**63, 40, dtype=np.uint64)
