@@ -77,27 +77,31 @@ class CodeIndex:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``vectors`` (vec_id, embedding) nearest by cosine to each of ``queries``, found by code.
 
-    Rotation and radius are learned from SAMPLE rows; every row is indexed. Blocks of queries
+    Vectors of each length are searched by themselves. Rotation and radius are learned from SAMPLE rows; every row is indexed. Blocks of queries
     meet blocks of rows; in each block the radius grows until ``k`` rows are found or none
     is left, and candidates are ranked by the cosine of the original vectors. A query never
-    finds its own id. Null and zero vectors, those with null or non-finite components, and
-    those of another length than most take no part. Returns query_id, rank, vec_id, score, ties by vec_id.
+    finds its own id. Null and zero vectors and those with null or non-finite components take no part. Returns query_id, rank, vec_id, score, ties by vec_id.
     """
     spark = vectors.sparkSession
     whole = lambda rows: rows.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0))
     rows, asked = whole(vectors), whole(queries)
-    lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").collect()
-    schema = "query_id long, vec_id long, score double"
-    if not lengths:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usual = F.size("embedding") == lengths[0]["length"]
-    rows, asked = rows.where(usual), asked.where(usual)
+    lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
+    out = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double") if not lengths else None
+    for r in lengths:
+        alike = F.size("embedding") == r["length"]
+        found = _nearest_alike(rows.where(alike), asked.where(alike), r["count"], k)
+        out = out.union(found) if out else found
+    return out
+
+
+def _nearest_alike(rows: DataFrame, asked: DataFrame, n_rows: int, k: int) -> DataFrame:
+    """``nearest`` for vectors of one length, none of them null or zero."""
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").collect()])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     rotation = learn_rotation(sample)
     radius = learn_radius(sample, encode(sample, rotation), k)
-    n_blocks, n_asked = lengths[0]["count"] // BLOCK + 1, asked.count() // QUERY_BLOCK + 1
+    n_blocks, n_asked = n_rows // BLOCK + 1, asked.count() // QUERY_BLOCK + 1
 
     def search(own: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(other):
@@ -122,7 +126,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     pairs = (rows.select("*", block(n_blocks).alias("block"), every(n_asked).alias("asked")).groupBy("block", "asked")
              .cogroup(asked.select("*", block(n_asked).alias("asked"), every(n_blocks).alias("block")).groupBy("block", "asked"))
-             .applyInPandas(search, schema))
+             .applyInPandas(search, "query_id long, vec_id long, score double"))
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "score"))), 1, k)
     return (pairs.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "found"))
             .select("query_id", (F.col("rank") + 1).alias("rank"), "found.vec_id", "found.score"))

@@ -218,6 +218,15 @@ def test_toxicity_finds_unseen_spellings(spark):
     assert right >= 0.9 * len(found)
 
 
+def test_nearest_among_vectors_of_each_length(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=8 if i < 40 else 5).tolist()) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id in (3, 50)"), 4).collect()
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(q, n) for q in (3, 50) for n in range(1, 5)]
+    assert all((r.vec_id < 40) == (r.query_id < 40) for r in found)
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 24))
