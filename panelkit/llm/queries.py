@@ -10,6 +10,7 @@ from panelkit.llm.common import table
 from panelkit.llm.decontamination import benchmark_overlap, is_contaminated
 from panelkit.llm.language_model import score_texts
 from panelkit.llm.licenses import PHRASES, scan_licenses
+from panelkit.llm.manifest import FIELDS, fold, leaf_hash, manifest
 from panelkit.llm.mixing import mix
 from panelkit.llm.neighbours import nearest
 from panelkit.llm.sharding import shard
@@ -102,3 +103,15 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = table(spark, folder, "documents"), _fold() == 1
     return score_texts(documents, documents.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the hash tree, tried on a copy: of every other document, the copy has lost its line breaks."""
+    ship_package(spark)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    joined_lines = leaf_hash(*[F.translate(f, "\n", "") if f == "text" else F.col(f) for f in FIELDS])
+    proved = manifest(table(spark, folder, "documents"), copy=F.when(altered, joined_lines))
+    siblings = F.array_join(F.zip_with("before", "after", lambda left, right: F.concat(left, right)), "")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         fold(F.coalesce("copy", "leaf"), F.col("before"), F.col("after")).alias("folded_root")
+                         ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -129,3 +129,40 @@ def conversation(turns):
     """(n_turns, digest of roles and texts, learned text) of (turn, role, text) rows"""
     turns = sorted((t, r or "", x or "") for t, r, x in turns)
     return len(turns), sha("".join(f"{r}\n{x}\n" for _, r, x in turns)), "".join(x for _, r, x in turns if r == "assistant")
+
+
+def hash_tree(nodes):
+    """(root, [what stands before and after each node, level by level]) for neighbours joined by threes"""
+    ways, members = [[] for _ in nodes], [[i] for i in range(len(nodes))]
+    while len(nodes) > 1:
+        joined, groups = [], []
+        for at in range(0, len(nodes), 3):
+            run = nodes[at:at + 3]
+            for k in range(len(run)):
+                for leaf in members[at + k]:
+                    ways[leaf].append(("".join(run[:k]), "".join(run[k + 1:])))
+            joined.append(sha("".join(run)))
+            groups.append(sum(members[at:at + 3], []))
+        nodes, members = joined, groups
+    return nodes[0], ways
+
+
+def spellings(texts):
+    """{word: (form, root, n, n_near, form_n)}"""
+    counts = Counter(w for t in texts for w in re.findall("[A-Za-z\u00C0-\u00FF]+", lower(t)))
+    counts = {w: n for w, n in counts.items() if n >= 3 and len(w) >= 5}
+
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        a, b = sorted((a, b), key=len)
+        return len(b) - len(a) == 1 and any(a == b[:i] + b[i + 1:] for i in range(len(b)))
+
+    close = {w: [v for v in counts if near(w, v)] for w in counts}
+    best = {w: min(v, key=lambda x: (-counts[x], x)) for w, v in close.items() if v}
+    form = {w: f for w, f in best.items() if counts[f] >= 2 * counts[w]}
+
+    def root(w):
+        return root(form[w]) if w in form else w
+
+    return {w: (form.get(w), root(w), n, len(close[w]), counts.get(form.get(w))) for w, n in counts.items()}
