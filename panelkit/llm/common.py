@@ -55,3 +55,14 @@ def running_total(rows: DataFrame, group: str, bucket: Column, order: list[Colum
             .join(starts, F.col(group).eqNullSafe(F.col("_group")) & F.col("_bucket").eqNullSafe(F.col("_of")))
             .withColumn(out, F.col("_start") + F.col("_inside"))
             .drop("_bucket", "_value", "_inside", "_group", "_of", "_start"))
+
+
+def sample_rows(rows: DataFrame, most: int, *columns: str) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of ``columns``; all of them if there are no more.
+
+    A threshold on the hash leaves little more than the rows wanted before they are sorted, so tasks
+    don't each send ``most`` rows, and the sample costs the driver the same at any size.
+    """
+    share = min(1.0, (most + 6 * most ** 0.5) / max(rows.count(), 1))
+    order = F.xxhash64(*columns)
+    return rows.where(order / F.lit(2.0 ** 64) + F.lit(0.5) <= share).orderBy(order, *columns).limit(most)

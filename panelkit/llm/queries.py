@@ -17,6 +17,7 @@ from panelkit.llm.sharding import shard
 from panelkit.llm.simhash import near_duplicates
 from panelkit.llm.suffixes import remove_repeats
 from panelkit.llm.toxicity import score_toxicity, train_toxicity
+from panelkit.llm.webpages import extract_text, train_extractor
 from panelkit.session import ship_package
 
 SHARDS = 24
@@ -115,3 +116,11 @@ def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
     return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                          fold(F.coalesce("copy", "leaf"), F.col("before"), F.col("after")).alias("folded_root")
                          ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    ship_package(spark)
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_text(pages, train_extractor(pages), out="main_text").select(
+        "page_id", "url", F.col("main_text").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
