@@ -15,9 +15,10 @@ from panelkit.functions.text import apply_aliases, snake_header
 from panelkit.operators.align import align_inner, align_left, merge_dimensions
 from panelkit.operators.clean import clean_table, nan_as_null
 from panelkit.session import run_path
-from panelkit.sources.catalog import publish_tables
+from panelkit.sources.catalog import copy_tables, publish_folders
 from panelkit.sources.html import RANKING_HEADERS, extract_infrastructure
 from panelkit.sources.landing import land_indicator_files, write_csv, write_table
+from panelkit.sources.versions import make_current
 from panelkit.tables import SCHEMAS, read_table
 
 # Published column name of each indicator dataset, per subject table, in column order.
@@ -43,6 +44,14 @@ TOURISM_SOURCES = [("international_tourist_trips", TARGET)]
 
 SCORE_COLUMNS = [snake_header(h) for h in RANKING_HEADERS[2:]]
 KEYS = ["name", "year"]
+INDICATOR_COLUMNS = dict([CLIMATE_SPINE, *CLIMATE_SOURCES, HEALTH_SPINE, *HEALTH_SOURCES, TOURISM_SPINE, *TOURISM_SOURCES])
+# Published names of the columns of source files that are not indicators.
+ENTITY_COLUMNS = {"Entity": "name", "Code": "country_code", "Year": "year"}
+FILE_COLUMNS = {
+    "average_monthly_surface_temp": {**ENTITY_COLUMNS, "Day": "day", "temperature_2m": "surface_temp_c", "temperature_2m.1": "avg_surface_temp_C"},
+    "disease_death": {"location_name": "name"},
+    "unesco_whs_by_country": {"Country": "name", "Total sites": "heritage_site_count"},
+}
 CLEANED_TABLES = ["indicator_rows", "monthly_temperature", "disease_deaths", "heritage_sites", "population", "stability"]
 
 
@@ -126,6 +135,13 @@ def build_ml_features(climate: DataFrame, health: DataFrame, tourism: DataFrame,
     return panel.select(*ordered)
 
 
+def published_columns(file: str, headers: list[str]) -> dict[str, str]:
+    """New column names of a source file; the one column of an indicator file besides its keys is the indicator."""
+    if file in INDICATOR_COLUMNS:
+        return {**{h: INDICATOR_COLUMNS[file] for h in headers}, **ENTITY_COLUMNS}
+    return FILE_COLUMNS.get(file, {})
+
+
 # ---------------------------------------------------------------- inputs
 
 class Inputs:
@@ -173,14 +189,25 @@ def _publish_local(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def land_indicator_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Land every indicator dataset as its own table; returns the per-dataset summary."""
-    return land_indicator_files(read_table(spark, root, "indicator_rows"), run_path(spark, "landed"))
+    path = run_path(spark, "landed")
+    summary = land_indicator_files(read_table(spark, root, "indicator_rows"), path)
+    make_current(spark, "landed", path)
+    return summary
+
+
+def _write_cleaned(inputs: Inputs) -> dict[str, DataFrame]:
+    """Write cleaned copies of the landed tables, each as the current version of cleaned/<table>."""
+    written = {}
+    for name in CLEANED_TABLES:
+        path = run_path(inputs.spark, "cleaned", name)
+        written[name] = write_table(inputs.cleaned(name), path)
+        make_current(inputs.spark, f"cleaned/{name}", path)
+    return written
 
 
 def clean_folder_job(spark: SparkSession, root: str) -> DataFrame:
     """Write cleaned copies of the six landed tables; returns the cleaned indicator rows."""
-    inputs = Inputs(spark, root)
-    written = {name: write_table(inputs.cleaned(name), run_path(spark, "cleaned", name)) for name in CLEANED_TABLES}
-    return written["indicator_rows"]
+    return _write_cleaned(Inputs(spark, root))["indicator_rows"]
 
 
 def climate_year_job(spark: SparkSession, root: str) -> DataFrame:
@@ -220,49 +247,51 @@ def infrastructure_job(spark: SparkSession, root: str) -> DataFrame:
     return _publish_local(spark, "infrastructure", Inputs(spark, root).infrastructure())
 
 
-def _aggregated_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    rows, monthly, disease = (inputs.indicators(), inputs.cleaned("monthly_temperature"),
-                              inputs.cleaned("disease_deaths"))
-    climate = build_climate_year(rows, monthly)
-    health = build_health_econ_year(rows, disease)
-    tourism = build_tourism_year(rows)
-    cultural = build_cultural(inputs.infrastructure(), inputs.cleaned("heritage_sites"))
-    return {
-        "climate_year": climate, "health_econ_year": health, "tourism_year": tourism, "cultural": cultural,
-        "monthly_detail": build_monthly_detail(monthly), "disease_detail": build_disease_detail(disease),
-        "ml_features": build_ml_features(climate, health, tourism, cultural),
-    }
+def _write_aggregated(inputs: Inputs, tables: dict[str, DataFrame], infrastructure: DataFrame) -> dict[str, tuple[str, DataFrame]]:
+    """Write the six subject and detail tables from cleaned ``tables``, and the feature panel from them: name -> (path, rows)."""
+    rows, monthly, disease = (tables[name] for name in ("indicator_rows", "monthly_temperature", "disease_deaths"))
+    written = {}
+
+    def write(name: str, df: DataFrame) -> None:
+        path = run_path(inputs.spark, "aggregated", name)
+        written[name] = path, write_table(df, path)
+
+    write("climate_year", build_climate_year(rows, monthly))
+    write("health_econ_year", build_health_econ_year(rows, disease))
+    write("tourism_year", build_tourism_year(rows))
+    write("cultural", build_cultural(infrastructure, tables["heritage_sites"]))
+    write("monthly_detail", build_monthly_detail(monthly))
+    write("disease_detail", build_disease_detail(disease))
+    write("ml_features", build_ml_features(*[written[n][1] for n in ("climate_year", "health_econ_year", "tourism_year", "cultural")]))
+    return written
 
 
 def publish_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build, check and publish the seven aggregated tables; returns (table_name, n_rows)."""
-    return publish_tables(spark, _aggregated_tables(Inputs(spark, root)))
+    """Build the seven aggregated tables and publish them together; returns (table_name, n_rows)."""
+    inputs = Inputs(spark, root)
+    tables = {"indicator_rows": inputs.indicators(), **{n: inputs.cleaned(n) for n in ("monthly_temperature", "disease_deaths", "heritage_sites")}}
+    written = _write_aggregated(inputs, tables, inputs.infrastructure())
+    publish_folders(spark, written)
+    return spark.createDataFrame([(name, rows.count()) for name, (_, rows) in written.items()], "table_name string, n_rows long")
+
+
+def warehouse_copy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of the seven published tables in every file format, each compared with its source."""
+    names = [r["table_name"] for r in publish_tables_job(spark, root).collect()]
+    return copy_tables(spark, names)
 
 
 def indicator_etl_job(spark: SparkSession, root: str) -> DataFrame:
     """Whole batch ETL: clean -> extract -> subject tables -> feature panel -> publish.
 
     Each stage reads the files the previous stage wrote. Nothing is published until
-    every table is built and checked, so a failing stage leaves the published tables
-    as they were. Returns the published ml_features rows.
+    every table is built and checked, and all names are switched together, so a failing
+    stage leaves the published tables as they were. Returns the published ml_features rows.
     """
     inputs = Inputs(spark, root)
-    cleaned = {name: write_table(inputs.cleaned(name), run_path(spark, "cleaned", name)) for name in CLEANED_TABLES}
+    cleaned = _write_cleaned(inputs)
     infra = write_table(inputs.infrastructure(), run_path(spark, "infrastructure"))
-    rows, monthly, disease = (cleaned[name] for name in ("indicator_rows", "monthly_temperature", "disease_deaths"))
-    built = {
-        "climate_year": build_climate_year(rows, monthly),
-        "health_econ_year": build_health_econ_year(rows, disease),
-        "tourism_year": build_tourism_year(rows),
-        "cultural": build_cultural(infra, cleaned["heritage_sites"]),
-        "monthly_detail": build_monthly_detail(monthly),
-        "disease_detail": build_disease_detail(disease),
-    }
-    written = {name: write_table(df, run_path(spark, "aggregated", name)) for name, df in built.items()}
-    written["ml_features"] = write_table(
-        build_ml_features(written["climate_year"], written["health_econ_year"], written["tourism_year"], written["cultural"]),
-        run_path(spark, "aggregated", "ml_features"))
-    publish_tables(spark, written)
+    publish_folders(spark, _write_aggregated(inputs, cleaned, infra))
     return spark.table("`panel`.`ml_features`")
 
 
@@ -270,7 +299,9 @@ def peak_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Peak annual CO2 per exact Entity text, ascending with NULL first, written as CSV."""
     co2 = nan_as_null(read_table(spark, root, "indicator_rows").where(F.col("dataset") == CLIMATE_SPINE[0]))
     report = co2.groupBy("Entity").agg(F.max("value").alias("max_CO2_emissions"))
-    write_csv(report.orderBy(F.col("max_CO2_emissions").asc_nulls_first()), run_path(spark, "peak_report"))
+    path = run_path(spark, "peak_report")
+    write_csv(report.orderBy(F.col("max_CO2_emissions").asc_nulls_first()), path)
+    make_current(spark, "peak_report", path)
     return report.orderBy(F.col("max_CO2_emissions").asc_nulls_first())
 
 

@@ -88,18 +88,6 @@ def test_publish_replaces_and_checks(spark):
     assert spark.table("panel.t_check").count() == 2
 
 
-def test_clean_csv_folder(spark, tmp_path):
-    from panelkit.sources.landing import clean_csv_folder, read_csv
-
-    src = tmp_path / "landed"
-    src.mkdir()
-    (src / "rates.csv").write_text("Entity,Year,value\n  Alpha\t,2001,1.5\n,2002,\nBeta ,2003,2.5\n")
-    (src / "notes.txt").write_text("ignored")
-    assert clean_csv_folder(spark, str(src), str(tmp_path / "cleaned")) == ["rates"]
-    rows = read_csv(spark, str(tmp_path / "cleaned" / "rates"), schema="Entity string, Year int, value double").collect()
-    assert sorted(rows, key=lambda r: r["Year"]) == [("Alpha", 2001, 1.5), (None, 2002, None), ("Beta", 2003, 2.5)]
-
-
 def test_order_helpers(spark):
     from panelkit.operators.order import preview, sort_by_measure
 
