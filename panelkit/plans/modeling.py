@@ -1,4 +1,4 @@
-"""Model jobs over the notebook panel and the published feature panel.
+"""Model jobs over the notebook panel.
 
 The model frame is (Entity, Year, label, features) with the entity coded as a
 number. Splits are by (Entity, Year) unit with seeded hashes, so every job sees the
@@ -10,25 +10,21 @@ per-partition statistics or parameters.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.ml.forest import fit_and_score, gradient_boosting, random_forest, sweep
 from panelkit.ml.frame import assemble, split_frame, vectorized, with_entity_code
-from panelkit.ml.impute import IterativeImputer, incomplete_columns
 from panelkit.ml.knn import knn_regression
 from panelkit.ml.linear import fit_least_squares_array, predict_linear
 from panelkit.ml.metrics import mape_band, regression_metrics
 from panelkit.ml.mlp import DenseRegressor
 from panelkit.ml.svr import RFFSVR
-from panelkit.operators.split import assign_folds, split_exact
+from panelkit.operators.split import assign_folds
 from panelkit.plans.etl import TARGET, Inputs, build_tourism_year
 from panelkit.plans.panel import PANEL_COLUMNS, _panel
 from panelkit.session import cut_lineage, run_path
-from panelkit.sources.catalog import publish_table
 from panelkit.sources.html import SCORE_HEADERS
 from panelkit.sources.landing import write_table
 
@@ -37,8 +33,6 @@ PANEL_FEATURES = [c for c in PANEL_COLUMNS if c not in ("Entity", "Year", "Code"
 FRAME_FEATURES = ["entity_code", "Year"] + PANEL_FEATURES
 # The notebook's preset ten features.
 PRESET_FEATURES = ["entity_code", "Year", "Population", "political_stability"] + SCORE_HEADERS
-DROPPED_SPARSE = ["deforestation_per_area", "tree_loss_from_wildfires_ha"]
-PRODUCTION_REQUIRED = [TARGET, "overall_infrastructure_score"]
 
 
 # ---------------------------------------------------------------- frames
@@ -249,81 +243,6 @@ def preset_feature_forest_job(spark: SparkSession, root: str) -> DataFrame:
     return _notebook_metrics(fit_and_score(random_forest(trees=100, depth=15, bins=75), _split(frame, "exact")))
 
 
-# ---------------------------------------------------------------- production model
-
-def production_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The feature panel without the two sparse columns, rows with target and overall score."""
-    features = Inputs(spark, root).ml_features()
-    frame = features.drop(*DROPPED_SPARSE).dropna(subset=PRODUCTION_REQUIRED)
-    return cut_lineage(frame.withColumn("_id", F.monotonically_increasing_id()))
-
-
-def fit_production_model(frame: DataFrame, seed: int = 42):
-    """(PipelineModel, train, test): imputer and name codes fitted on train rows only."""
-    sides = split_exact(frame, ["name", "year"], 0.2, seed)
-    data = frame.join(sides, ["name", "year"])
-    train, test = data.where(F.col("side") == "train"), data.where(F.col("side") == "test")
-    impute_cols = incomplete_columns(frame.drop("_id"), "name")
-    imputer = IterativeImputer(inputCols=impute_cols).fit(train)
-    train_i = imputer.transform(train)
-    indexer = StringIndexer(inputCol="name", outputCol="name_idx", stringOrderType="alphabetAsc",
-                            handleInvalid="keep").fit(train_i)
-    coder = SQLTransformer(statement=f"SELECT *, CASE WHEN name_idx >= {len(indexer.labels)} THEN -1.0 "
-                                     f"ELSE name_idx END AS name_code FROM __THIS__")
-    feature_cols = ["name_code"] + [c for c in frame.columns if c not in ("name", "_id", TARGET)]
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="vec")
-    prepared = assembler.transform(coder.transform(indexer.transform(train_i))).withColumn("label", F.col(TARGET))
-    forest = random_forest(trees=100, depth=None, subset="all").fit(prepared)
-    model = PipelineModel(stages=[imputer, indexer, coder, assembler, forest])
-    return model, train, test
-
-
-def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).withColumn("label", F.col(TARGET))
-
-
-def train_job(spark: SparkSession, root: str) -> DataFrame:
-    """Production training: metrics over the test rows; the fitted pipeline is stored (overwritten)."""
-    frame = production_frame(spark, root)
-    model, train, test = fit_production_model(frame)
-    model.write().overwrite().save(run_path(spark, "models", "production"))
-    m = regression_metrics(_score(model, test)).first()
-    row = (train.count(), int(m["n"]), m["mae"], m["mse"], m["r2"], m["mape_abs"], m["relative_mae"])
-    return spark.createDataFrame([row], "n_train long, n_test long, mae double, mse double, r2 double, "
-                                        "mape_abs double, relative_mae double")
-
-
-def save_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store the production pipeline, load it back and score the test rows with both."""
-    frame = production_frame(spark, root)
-    model, _, test = fit_production_model(frame)
-    path = run_path(spark, "models", "production")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
-    before = model.transform(test).select("_id", "name", "year", F.col("prediction").alias("predicted_before"))
-    after = loaded.transform(test).select("_id", F.col("prediction").alias("predicted_after"))
-    return before.join(after, "_id").select("name", "year", "predicted_before", "predicted_after")
-
-
-def predictions_writeback_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score the test rows and replace the published predictions table (Actual, Predicted)."""
-    frame = production_frame(spark, root)
-    model, _, test = fit_production_model(frame)
-    preds = model.transform(test).select(F.col(TARGET).alias("Actual"), F.col("prediction").alias("Predicted"))
-    publish_table(preds, "predictions", required=())
-    return spark.table("`panel`.`predictions`")
-
-
-def impute_iterative_job(spark: SparkSession, root: str) -> DataFrame:
-    """(name, year, column, value, imputed) for every frame row and imputed column."""
-    frame = production_frame(spark, root)
-    cols = incomplete_columns(frame.drop("_id"), "name")
-    filled = IterativeImputer(inputCols=cols).fit(frame).transform(frame)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"),
-                               F.col(f"{c}_imputed").alias("imputed")) for c in cols])
-    return filled.select("name", "year", F.inline(pairs))
-
-
 # ---------------------------------------------------------------- naive forecast metrics
 
 def naive_pairs(tourism: DataFrame) -> DataFrame:
