@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAYLOAD_SCHEMA = "struct<hourly: struct<time: array<string>, temperature_2m: array<double>>>"
+PAYLOAD_SCHEMA = "array<struct<hourly: struct<time: array<string>, temperature_2m: array<double>>>>"
 LOCAL_ZONE = "America/Edmonton"
 STAMP_FORMAT = "yyyy-MM-dd HH:mm"
 
@@ -15,9 +15,11 @@ def with_hourly_pairs(df: DataFrame, body: str = "body", out: str = "pairs") ->
 
     Stops at the shorter array; a missing array counts as empty; an unparsable body
     or one without an ``hourly`` object gives an empty array. The body is parsed once
-    per row (in its own projection), never per array element.
+    per row (in its own projection), never per array element. The parser stops after the first
+    value, so the body is read as the one element of an array: text behind a whole object makes it invalid.
     """
-    parsed = df.withColumn("_parsed", F.from_json(F.col(body), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}))
+    parsed = df.withColumn("_all", F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}))
+    parsed = parsed.withColumn("_parsed", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
     arrays = parsed.withColumn(
         "_times", F.coalesce(F.col("_parsed.hourly.time"), F.array().cast("array<string>"))
     ).withColumn(

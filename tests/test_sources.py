@@ -39,8 +39,14 @@ def test_json_series_pairs_to_shorter_array(spark):
         (3, '{"hourly": {"time": ["t0"], "temperature_2m": [null]}}'),
         (4, '{"hourly": {"time": ["t0", "t1"'),
         (1, '{"hourly": {"time": ["t0", "t1"], "temperature_2m": [1.5]}}'),
+        (5, '{"hourly": {"time": ["t0"], "temperature_2m": [1.5]}} and more'),
+        (6, '{"hourly": {"time": ["t0"], "temperature_2m": [1.5]}}, {"hourly": {"time": ["t0"], "temperature_2m": [1.5]}}'),
+        (7, '{"hourly": {"time": ["t0"], "temperature_2m": [1.5]}}}'),
+        (8, ' {"hourly": {"time": ["t8"], "temperature_2m": [2]}}\n'),
+        (9, None),
+        (10, ""),
     ]
     df = spark.createDataFrame([(p, 7, b) for p, b in bodies], "payload_id long, station_id long, body string")
     df = df.withColumn("fetched_at", F.current_timestamp())
     got = sorted((r["payload_id"], r["pos"], r["time"], r["temp"]) for r in json_series(df).collect())
-    assert got == [(1, 0, "t0", 1.5), (3, 0, "t0", None)]
+    assert got == [(1, 0, "t0", 1.5), (3, 0, "t0", None), (8, 0, "t8", 2.0)]
