@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.common import sample_rows
+
 SAMPLE = 8_000
 TURNS = 30
 REACH = 0.98
@@ -97,7 +99,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
 def _nearest_alike(rows: DataFrame, asked: DataFrame, n_rows: int, k: int) -> DataFrame:
     """``nearest`` for vectors of one length, none of them null or zero."""
-    sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").collect()])
+    sample = np.array([r[0] for r in sample_rows(rows, SAMPLE, "vec_id").select("embedding").collect()])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     rotation = learn_rotation(sample)
     radius = learn_radius(sample, encode(sample, rotation), k)
@@ -117,7 +119,7 @@ def _nearest_alike(rows: DataFrame, asked: DataFrame, n_rows: int, k: int) -> Da
                 if len(found) >= k or reach >= PARTS * PART_BITS:
                     break
                 reach += PARTS
-            score = x[found] @ vector / (x_size[found] * size)
+            score = (x[found] * vector).sum(axis=1) / (x_size[found] * size)  # row by row, so that equal vectors get equal scores
             best = np.lexsort((ids[found], -score))[:k]
             out.append(pd.DataFrame({"query_id": query, "vec_id": ids[found][best], "score": score[best]}))
         return pd.concat(out)

@@ -86,8 +86,8 @@ def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by a model that has not seen the labels of one fold in five."""
     ship_package(spark)
     documents, held_out = table(spark, folder, "documents"), _fold() == 0
-    labelled = documents.join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").where(~held_out)
-    return score_toxicity(documents.select("doc_id", "text"), train_toxicity(labelled), out="score").select(
+    model = train_toxicity(documents, table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(documents.select("doc_id", "text"), model, out="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

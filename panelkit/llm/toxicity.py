@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.common import sample_rows
+
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 18
 WIDTH = 64
@@ -120,13 +122,15 @@ def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     return model
 
 
-def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", row_id: str = "doc_id") -> ToxicityModel:
-    """Fit on at most MOST_ROWS labelled rows with texts of at most MOST_BYTES, chosen by a hash of the id.
+def train_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", row_id: str = "doc_id") -> ToxicityModel:
+    """Fit on the texts of at most MOST_ROWS labelled documents, chosen by a hash of the id; texts over MOST_BYTES are not learned from.
 
-    Rows with a null text or label are left out. If only one label occurs, every text gets it.
+    Labels are chosen before texts are looked up, so only chosen texts leave the documents. Null labels
+    and texts are left out. If only one label occurs, every text gets it.
     """
-    rows = (labelled.where(F.col(toxic).isNotNull() & (F.octet_length(text) <= MOST_BYTES))
-            .select(F.xxhash64(row_id).alias("_hash"), F.col(text).cast("binary").alias("_text"), F.col(toxic).cast("int").alias("_toxic"))
+    chosen = sample_rows(labels.where(F.col(toxic).isNotNull()).select(row_id, F.col(toxic).cast("int").alias("_toxic")), MOST_ROWS, row_id, "_toxic")
+    rows = (documents.where(F.octet_length(text) <= MOST_BYTES).join(F.broadcast(chosen), row_id)  # at most MOST_ROWS labels
+            .select(F.xxhash64(row_id).alias("_hash"), F.col(text).cast("binary").alias("_text"), "_toxic")
             .orderBy("_hash", "_text", "_toxic").limit(MOST_ROWS).collect())
     return fit([bytes(r[1]).lower() for r in rows], np.array([r[2] for r in rows], int))
 

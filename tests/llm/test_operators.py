@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelkit.llm.chat import chat_windows, read_windows
+from panelkit.llm.common import sample_rows
 from panelkit.llm.components import connected_components
 from panelkit.llm.decontamination import benchmark_overlap
 from panelkit.llm.language_model import DIVERGENCE, LEAST_COUNT, LONGEST, PRIOR, score_texts
@@ -211,7 +212,8 @@ def test_toxicity_finds_unseen_spellings(spark):
     rng = random.Random(3)
     clean = lambda n: [" ".join("".join(rng.choices("aeiounrst", k=rng.randint(2, 7))) for _ in range(rng.randint(5, 80))) for _ in range(n)]
     rows = [(i, t if i % 3 else f"{t} zblorgk {t}", int(i % 3 == 0)) for i, t in enumerate(clean(300))]
-    model = train_toxicity(spark.createDataFrame([*rows, (900, None, 1), (901, "x", None)], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame([*rows, (900, None, 1), (901, "x", None)], "doc_id long, text string, toxic int")
+    model = train_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
     asked = [(i, t if i % 2 else f"{t} zblorgky {t}", "kept") for i, t in enumerate(clean(60))] + [(99, None, "kept"), (101, "", "kept")]
     found = score_toxicity(spark.createDataFrame(asked, "doc_id long, text string, toxicity string"), model).collect()
     right = sum((r.toxicity >= 0.5) == (r.doc_id % 2 == 0) for r in found)
@@ -245,3 +247,19 @@ def test_nearest(spark):
         hits += len({r.vec_id for r in own} & set(np.argsort(-close)[:5].tolist()))
     assert hits >= 0.9 * 60 and {r.query_id for r in found} == set(range(0, 600, 50))
     assert nearest(vectors.where("vec_id > 699"), vectors, 5).count() <= 1
+
+
+def test_equal_vectors_go_by_id(spark):
+    """Copies of one vector, in any block and at any place, have the same score."""
+    rng = np.random.default_rng(2)
+    same, rows = rng.normal(size=37).tolist(), [(i, rng.normal(size=37).tolist()) for i in range(1, 400)]
+    vectors = spark.createDataFrame([(i, same if i % 9 == 0 else v) for i, v in rows] + [(1000, same)], "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id = 1000"), 5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [9, 18, 27, 36, 45] and len({r.score for r in found}) == 1
+
+
+def test_sample_rows(spark):
+    rows = spark.range(50_000).withColumn("x", F.lit(None).cast("string"))
+    assert sample_rows(rows, 100, "id").count() == 100 == sample_rows(rows.repartition(9), 100, "id").distinct().count()
+    assert sample_rows(rows.limit(40), 100, "id").count() == 40 and sample_rows(rows.where("false"), 5, "id").count() == 0
+    assert sample_rows(rows, 7, "x").count() in (0, 7)  # one hash for all rows: none or all pass the threshold
