@@ -21,7 +21,7 @@ SHARDS = 24
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a toxic passage; the model learns from the labelled documents."""
     ship_package(spark)
-    model = train_toxicity(docs.join(table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id"))
+    model = train_toxicity(docs, table(spark, sf_dir, "labels"))
     return score_toxicity(docs, model, out="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
