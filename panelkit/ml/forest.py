@@ -15,6 +15,7 @@ from panelkit.ml.metrics import regression_metrics
 # MLlib's squared-error boosting fits trees to 2 * residual, so a learning rate r
 # corresponds to stepSize r / 2.
 SPARK_MAX_DEPTH = 30
+ROWS_PER_PARTITION = 100_000
 
 
 def random_forest(trees: int = 100, depth: int | None = 15, bins: int = 32, seed: int = 42,
@@ -26,26 +27,33 @@ def random_forest(trees: int = 100, depth: int | None = 15, bins: int = 32, seed
 
 
 def gradient_boosting(stages: int = 100, depth: int = 3, learning_rate: float = 0.1, seed: int = 42,
-                      bins: int = 32) -> GBTRegressor:
+                      bins: int = 75, subset: str = "sqrt") -> GBTRegressor:
+    """Boosted trees. Trees that see a few features at each split did best in cross-validation on training rows."""
     return GBTRegressor(featuresCol="vec", labelCol="label", predictionCol="prediction", lossType="squared",
-                        maxIter=stages, maxDepth=depth, stepSize=learning_rate / 2.0, seed=seed, maxBins=bins)
+                        maxIter=stages, maxDepth=depth, stepSize=learning_rate / 2.0, seed=seed, maxBins=bins,
+                        featureSubsetStrategy=subset)
 
 
 def fit_and_score(estimator, frame: DataFrame, keys: Sequence[str] = ("Entity", "Year"),
-                  start_at_mean: bool = False) -> DataFrame:
+                  start_at_mean: bool = False, log_label: bool = False) -> DataFrame:
     """Fit on side = train, return (keys..., actual, predicted) for side = test.
 
     ``start_at_mean`` boosts from the training-label mean (the usual initial model of
     gradient boosting): trees are fitted to labels minus that mean, which is added back.
+    ``log_label`` fits to log(1 + label), for labels from 0 whose sizes differ by orders of magnitude.
+    Rows are dealt to partitions by their keys and sorted there, so reruns draw the same samples.
     """
-    data = vectorized(frame).persist()
+    ranges = frame.count() // ROWS_PER_PARTITION + 1
+    data = vectorized(frame.repartition(ranges, *keys).sortWithinPartitions(*keys, "label", "features")).persist()
     train = data.where(F.col("side") == "train")
-    offset = train.agg(F.avg("label")).first()[0] if start_at_mean else 0.0
-    offset = float(offset or 0.0)
-    model = estimator.fit(train.withColumn("label", F.col("label") - F.lit(offset)))
-    scored = model.transform(data.where(F.col("side") == "test"))
+    label = F.log1p("label") if log_label else F.col("label")
+    offset = float((train.agg(F.avg(label)).first()[0] if start_at_mean else 0.0) or 0.0)
+    model = estimator.fit(train.withColumn("label", label - F.lit(offset)))
+    predicted = F.col("prediction") + F.lit(offset)
+    scored = model.transform(vectorized(frame.where(F.col("side") == "test")))
+    data.unpersist()
     return scored.select(*[F.col(k) for k in keys], F.col("label").alias("actual"),
-                         (F.col("prediction") + F.lit(offset)).alias("predicted"))
+                         (F.expm1(predicted) if log_label else predicted).alias("predicted"))
 
 
 def sweep(make_estimator, settings: Sequence[dict], frames: dict[str, DataFrame], parallelism: int = 4) -> DataFrame:

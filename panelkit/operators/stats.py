@@ -59,16 +59,17 @@ PAIR_SCHEMA = "a int, b int, n long, ma double, mb double, m2a double, m2b doubl
 
 
 def _pair_partials(p: int):
-    """Per partition: pairwise-complete count, means, centred sums of squares and cross-products.
+    """Per batch of rows: pairwise-complete count, means, centred sums of squares and cross-products.
 
     Each pair is shifted by its first complete row, so a constant column yields exact
     zeros (and a NULL correlation) instead of rounding noise.
     """
     def run(batches):
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        x = np.vstack([np.asarray(v, dtype=float) for f in frames for v in f["z"]])
+        for batch in batches:
+            if len(batch):
+                yield part(np.vstack([np.asarray(v, dtype=float) for v in batch["z"]]))
+
+    def part(x):
         present = ~np.isnan(x)
         cols = np.arange(p)
         out = []
@@ -89,15 +90,16 @@ def _pair_partials(p: int):
             out.append(pd.DataFrame({"a": cols[keep].astype("int32"), "b": np.full(keep.sum(), b, dtype="int32"),
                                      "n": n[keep].astype("int64"), "ma": ma[keep], "mb": mb[keep],
                                      "m2a": m2a[keep], "m2b": m2b[keep], "c": c[keep]}))
-        yield pd.concat(out, ignore_index=True)
+        return pd.concat(out, ignore_index=True)
+
     return run
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All ordered pairs (a, b) with pairwise-complete n and r.
 
-    Every partition computes the moments of all pairs with NumPy (Arrow batches); the
-    partials (one row per pair and partition) are merged per pair with the parallel
+    Tasks compute the moments of all pairs with NumPy, holding one Arrow batch at a time; the
+    partials (one row per pair and batch) are merged per pair with the parallel
     formula for centred sums. Only the upper triangle is computed; the lower is its
     mirror, so r(a, b) = r(b, a) holds exactly.
     """

@@ -52,14 +52,6 @@ def _split(frame: DataFrame, how: str = "exact") -> DataFrame:
     return split_frame(frame, KEYS, how=how)
 
 
-def _scored(frame: DataFrame, estimator) -> DataFrame:
-    return fit_and_score(estimator, _split(frame))
-
-
-def _metrics_row(scored: DataFrame, label="actual", prediction="predicted") -> DataFrame:
-    return regression_metrics(scored, label, prediction)
-
-
 # ---------------------------------------------------------------- single models
 
 def linear_regression_job(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +66,8 @@ def knn_regression_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_forest_job(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(model_frame(spark, root), random_forest(trees=100, depth=15, bins=75))
+    """Forest of 100 trees on the logarithm of arrivals, which did better than arrivals themselves in cross-validation on training rows."""
+    return fit_and_score(random_forest(trees=100, depth=15, bins=75), _split(model_frame(spark, root)), log_label=True)
 
 
 def gradient_boosting_job(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +215,7 @@ def compare_models_job(spark: SparkSession, root: str) -> DataFrame:
         record("knn_regression", is_scaled, knn_regression(tr, k=5, test=te))
         svr = RFFSVR().fit(tr, d)
         record("svr", is_scaled, _test_predictions(svr, data))
-    record("random_forest", False, fit_and_score(random_forest(trees=100, depth=15, bins=75), split))
+    record("random_forest", False, fit_and_score(random_forest(trees=100, depth=15, bins=75), split, log_label=True))
     record("gradient_boosting", False, fit_and_score(gradient_boosting(), split, start_at_mean=True))
     return spark.createDataFrame(results, "model string, scaled boolean, r2 double, relative_mae double, mape_abs double")
 

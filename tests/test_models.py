@@ -78,3 +78,23 @@ def test_imputer_model_saves_and_loads(spark, tmp_path):
     model.write().overwrite().save(str(tmp_path / "imputer"))
     loaded = IterativeImputerModel.load(str(tmp_path / "imputer"))
     assert [tuple(r) for r in model.transform(df).collect()] == [tuple(r) for r in loaded.transform(df).collect()]
+
+
+@pytest.mark.parametrize("block_rows", [3, 2048])
+def test_knn_over_groups_of_unequal_size(spark, block_rows):
+    """Far clusters, one of them of equal rows, and queries outside all of them: exact, and most pairs are never compared."""
+    from panelkit.ml.knn import knn_predict
+
+    rng = np.random.default_rng(4)
+    centres = np.repeat(rng.normal(scale=1e4, size=(12, 3)), 15, axis=0)
+    x = np.vstack([centres + rng.normal(size=centres.shape), np.ones((40, 3)), rng.normal(scale=1e4, size=(5, 3))])
+    label = rng.normal(size=len(x))
+    references = spark.createDataFrame([(i, v.tolist(), float(y), f"e{i % 5}", i) for i, (v, y) in enumerate(zip(x[:-5], label))],
+                                       "rid long, features array<double>, label double, entity string, year int").repartition(4)
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "qid long, features array<double>")
+    got = {r.qid: (r.predicted, r.neighbours) for r in knn_predict(queries, references, 4, block_rows).collect()}
+    for i, v in enumerate(x):
+        far = np.sqrt(((x[:-5] - v) ** 2).sum(axis=1))
+        order = sorted((far[j], f"e{j % 5}", j, label[j]) for j in range(len(x) - 5) if j != i)[:4]
+        assert got[i] == (pytest.approx(np.mean([o[3] for o in order])), 4)
+    assert knn_predict(queries, references.where("false"), 4).count() == 0
