@@ -25,9 +25,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column | tuple[Column, bool
     ``order`` holds columns (ascending) or (column, ascending) pairs; NULLs sort first.
     The number of ranges follows the row count (about a million rows per range).
     """
-    spark = df.sparkSession
     total = df.count() if rows is None else rows
-    n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / ROWS_PER_RANGE)))
+    n_parts = max(1, math.ceil(total / ROWS_PER_RANGE))
     pairs = [o if isinstance(o, tuple) else (o, True) for o in order]
     sort_cols = [F.col(f"_o{i}").asc_nulls_first() if asc else F.col(f"_o{i}").desc_nulls_last()
                  for i, (_, asc) in enumerate(pairs)]
