@@ -10,7 +10,6 @@ per-partition statistics or parameters.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from panelkit.ml.knn import knn_regression
 from panelkit.ml.linear import fit_least_squares_array, predict_linear
 from panelkit.ml.metrics import mape_band, regression_metrics
 from panelkit.ml.mlp import DenseRegressor
+from panelkit.ml.selection import forward_selection
 from panelkit.ml.svr import RFFSVR
 from panelkit.operators.split import assign_folds
 from panelkit.plans.etl import TARGET, Inputs, build_tourism_year
@@ -121,51 +121,18 @@ def cross_validate_job(spark: SparkSession, root: str, folds: int = 5, trees: in
     return spark.createDataFrame(rows, "fold int, n_rows long, r2 double")
 
 
-def forward_selection_job(spark: SparkSession, root: str, n_features: int = 10, folds: int = 5,
-                          search_trees: int = 20, search_depth: int = 10, parallelism: int = 8) -> DataFrame:
-    """Greedy forward selection by cross-validated forest R^2, then a 100-tree refit.
+def forward_selection_job(spark: SparkSession, root: str, n_features: int = 10, folds: int = 5) -> DataFrame:
+    """Ten features chosen one by one by the cross-validated R^2 of a 100-tree forest on the train rows, then a refit.
 
-    The search scores candidates with a smaller forest (``search_trees``,
-    ``search_depth``) to bound the cost of its folds x candidates x steps fits; the
-    chosen features are refitted with the full 100-tree forest on all train rows and
-    scored on the test rows.
+    The refit is fitted on the chosen features of all train rows and scored on the test rows.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.ml.feature import VectorSlicer
-
-    split = _split(model_frame(spark, root))
+    split = cut_lineage(_split(model_frame(spark, root)))
     train = split.where(F.col("side") == "train").drop("side")
-    folded = vectorized(train.join(assign_folds(train, KEYS, folds), KEYS)).persist()
-    chosen: list[int] = []
-    steps = []
-
-    def cv_score(idx: list[int]) -> float:
-        sliced = VectorSlicer(inputCol="vec", outputCol="sub", indices=idx).transform(folded)
-        scores = []
-        for k in range(1, folds + 1):
-            est = RandomForestRegressor(featuresCol="sub", labelCol="label", numTrees=search_trees,
-                                        maxDepth=search_depth, seed=42, featureSubsetStrategy="all")
-            model = est.fit(sliced.where(F.col("fold") != k))
-            r2 = regression_metrics(model.transform(sliced.where(F.col("fold") == k))).first()["r2"]
-            scores.append(r2 if r2 is not None else float("-inf"))
-        return float(np.mean(scores))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for step in range(1, min(n_features, len(FRAME_FEATURES)) + 1):
-            candidates = [i for i in range(len(FRAME_FEATURES)) if i not in chosen]
-            scores = list(pool.map(lambda i: cv_score(sorted(chosen + [i])), candidates))
-            best = max(range(len(candidates)), key=lambda j: (scores[j], -candidates[j]))
-            chosen.append(candidates[best])
-            steps.append((step, FRAME_FEATURES[candidates[best]], scores[best]))
-    folded.unpersist()
-    data = vectorized(split)
-    sliced = VectorSlicer(inputCol="vec", outputCol="sub", indices=sorted(chosen)).transform(data).persist()
-    final = RandomForestRegressor(featuresCol="sub", labelCol="label", numTrees=100, seed=42, maxDepth=30,
-                                  featureSubsetStrategy="all").fit(
-        sliced.where(F.col("side") == "train"))
-    test_r2 = regression_metrics(final.transform(sliced.where(F.col("side") == "test"))).first()["r2"]
-    return spark.createDataFrame([(s, f, r, test_r2) for s, f, r in steps],
+    chosen = forward_selection(train.join(assign_folds(train, KEYS, folds), KEYS), n_features)
+    features = F.array(*[F.col("features")[f] for f in sorted(f for f, _ in chosen)])
+    refit = fit_and_score(random_forest(trees=100, depth=None, subset="all"), split.withColumn("features", features))
+    test_r2 = regression_metrics(refit, "actual", "predicted").first()["r2"]
+    return spark.createDataFrame([(step, FRAME_FEATURES[f], r2, test_r2) for step, (f, r2) in enumerate(chosen, 1)],
                                  "step int, feature string, cv_r2 double, refit_test_r2 double")
 
 

@@ -114,3 +114,18 @@ def test_panel_matrix_matches_pandas(spark):
             assert np.isnan(e)
         else:
             assert r == pytest.approx(e, abs=1e-9)
+
+
+def test_density_of_crowded_cells_is_within_its_error_bound(spark):
+    from panelkit.operators.density import kde_grid
+
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=20_000).round(1)
+    y = 1e6 * (x + rng.normal(size=20_000) * 0.3)
+    x[0], y[0] = 9.0, -4e6
+    got = kde_grid(spark.createDataFrame(pd.DataFrame({"x": x, "y": y})), "x", "y", gridsize=12).toPandas()
+    h = np.cov(x, y) * len(x) ** (-1 / 3)
+    d = np.stack([got["gx"].to_numpy()[:, None] - x, got["gy"].to_numpy()[:, None] - y])
+    exact = np.exp(-0.5 * np.einsum("ign,ij,jgn->gn", d, np.linalg.inv(h), d)).mean(1) / (2 * np.pi * np.sqrt(np.linalg.det(h)))
+    off = np.abs(got["density"] - exact)
+    assert len(got) == 144 and (off <= np.maximum(0.01 * exact, 1e-6 * exact.max())).all()
