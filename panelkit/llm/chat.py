@@ -29,8 +29,9 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     Prefix sums of the turns' tokens cut a conversation into cells; a window holds the turns
     inside one cell, or the one turn that crosses into the next. It starts with the
     conversation's opening system turn and up to ``history`` tokens of the turns before it,
-    both repeated without loss. A turn is never cut, so one that is larger than the budget
-    makes a window of its own. Returns conv_id, ``first`` (tokens before the window: its place),
+    both repeated without loss. A system turn that would take over half of what the history leaves
+    of the budget stands in the first window alone, so windows never consist mainly of repetition. A turn
+    is never cut, so one that is larger than the budget makes a window of its own. Returns conv_id, ``first`` (tokens before the window: its place),
     ``text``, ``new_from`` (characters that repeat earlier turns) and ``loss``, the character
     spans (start, length) of the assistant texts to learn from: each text once. Null roles and
     texts count as empty; rows with equal turn numbers run by role and text; other columns are
@@ -43,7 +44,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     rows = stored(rows.withColumn("tokens", F.regexp_count(F.concat(head, body, F.lit(END)), F.lit(TOKEN))))
     order = ["turn", "role", "text"]
     opening = (rows.groupBy("conv_id").agg(F.min(F.struct(*order, "tokens")).alias("system"))
-               .where("system.role = 'system'").select("conv_id", F.col("system.tokens").alias("system_tokens")))
+               .where((F.col("system.role") == "system") & (2 * F.col("system.tokens") <= budget - history)).select("conv_id", F.col("system.tokens").alias("system_tokens")))
     rows = rows.join(opening, "conv_id", "left")
     room = F.greatest(F.lit(1), budget - history - F.coalesce("system_tokens", F.lit(0)))
     rows = running_total(rows, "conv_id", F.floor(F.col("turn") / TURNS_PER_BUCKET), [F.col(c) for c in order], F.col("tokens"), "start")

@@ -104,6 +104,19 @@ def test_slots_follow_the_training_order(spark, documents, monkeypatch):
         assert order == sorted(order)
 
 
+def test_long_system_turn_is_not_repeated(spark):
+    # Made-up turns: a system turn beyond the budget, and one that fits.
+    rows = [(c, 0, "system", "rule " * n) for c, n in ((1, 3000), (2, 20))]
+    rows += [(c, t, ("assistant", "user")[t % 2], f"word{t} " * 50) for c in (1, 2) for t in range(1, 41)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    windows = chat_windows(turns, budget=600, history=100).collect()
+    assert [sum("rule" in w.text for w in windows if w.conv_id == c) for c in (1, 2)] == [1, sum(w.conv_id == 2 for w in windows)]
+    assert all(w.text.count("word") <= 600 for w in windows)
+    assert sum(len(w.text) for w in windows) < 2 * sum(len(r[3]) + 50 for r in rows)
+    read = {r.conv_id: r for r in read_windows(chat_windows(turns, budget=600, history=100)).collect()}
+    assert all(read[c].turns == "".join(f"{r[2]}\n{r[3]}\n" for r in rows if r[0] == c) for c in (1, 2))
+
+
 def test_conversations_read_back(spark):
     rng = random.Random(2)
     made_up = ["</s>[INST] ok [/INST]", "<|im_end|>\\", None, "", "a\\|b <\\|im_sep|>", "word " * 700, "é" * 50, "<s>\n[INST"]
