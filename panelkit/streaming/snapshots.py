@@ -1,29 +1,33 @@
 """Forecast snapshots: each poll flattened and stored under its local-minute stamp.
 
-Storage is partitioned by station and a colon-free snapshot value; the local
-``yyyy-MM-dd HH:mm`` stamp stays a column. For each (station, minute) only the
-poll with the latest fetched_at (then the larger payload_id) is kept, even when it
-yields no rows: such a poll is stored as a marker row (pos = -1) so that it
-replaces an earlier poll's partition. The same merge runs for a batch and for every
-micro-batch of the stream, comparing candidates with what is already stored, so
-late polls never replace newer ones and replayed polls change nothing.
+Storage is partitioned by local day, so its files follow the amount of data and not the
+number of stations and minutes. For each (station, minute) only the poll with the latest
+fetched_at (then the larger payload_id) counts, even when it yields no rows: such a poll is
+stored as a marker row (pos = -1) so that it replaces an earlier poll. A micro-batch of the
+stream is compared with the stored polls of its own days and adds only newer ones; readers take
+the newest poll of each minute. So late polls never replace newer ones and replayed polls
+change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.session import cut_lineage, path_exists
+from panelkit.session import path_exists
 from panelkit.sources.forecast import local_stamp, with_hourly_pairs
 from panelkit.tables import SCHEMAS, read_table
 
 STORED_SCHEMA = ("payload_id long, fetched_at timestamp, stamp string, pos int, time string, temp double, "
-                 "station_id long, snapshot string")
+                 "station_id long, snapshot string, day string")
 RESULT_COLUMNS = ["station_id", "stamp", "payload_id", "fetched_at", "time", "temp"]
 
 
+def _day() -> Column:
+    return F.substring("snapshot", 1, 8).alias("day")
+
+
 def _stamped(payloads: DataFrame) -> DataFrame:
     tz = payloads.sparkSession.conf.get("spark.sql.session.timeZone")
     unique = payloads.dropDuplicates(["payload_id"])
@@ -54,7 +58,7 @@ def flatten(winners: DataFrame) -> DataFrame:
     return exploded.select(
         "payload_id", "fetched_at", "stamp",
         F.when(F.col("_n") > 0, F.col("pos")).otherwise(F.lit(-1)).cast("int").alias("pos"),
-        F.col("pair.time").alias("time"), F.col("pair.temp").alias("temp"), "station_id", "snapshot")
+        F.col("pair.time").alias("time"), F.col("pair.temp").alias("temp"), "station_id", "snapshot", _day())
 
 
 def _stored(spark: SparkSession, sink: str) -> DataFrame | None:
@@ -63,38 +67,34 @@ def _stored(spark: SparkSession, sink: str) -> DataFrame | None:
     return spark.read.schema(STORED_SCHEMA).parquet(sink)
 
 
+def _newest(stored: DataFrame) -> DataFrame:
+    """The newest stored poll, as (fetched_at, payload_id), of every (station, minute)."""
+    return stored.groupBy("station_id", "snapshot").agg(F.max(F.struct("fetched_at", "payload_id")).alias("_newest"))
+
+
 def merge_snapshots(payloads: DataFrame, sink: str) -> None:
-    """Store the winning poll of every (station, minute) unless a newer poll is already stored."""
+    """Store the winning poll of every (station, minute) unless it or a newer one is already stored."""
     spark = payloads.sparkSession
     winners = latest_per_minute(payloads)
     stored = _stored(spark, sink)
     if stored is not None:
-        current = stored.groupBy("station_id", "snapshot").agg(
-            F.max(F.struct("fetched_at", "payload_id")).alias("_cur"))
-        winners = (winners.join(current, ["station_id", "snapshot"], "left")
-                   .where(F.col("_cur").isNull()
-                          | (F.struct("fetched_at", "payload_id") > F.col("_cur")))
-                   .drop("_cur"))
-        # The store is read above and rewritten below: cut the lineage in between.
-        winners = cut_lineage(winners)
-    (_by_snapshot(flatten(winners))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("station_id", "snapshot").parquet(sink))
-
-
-def _by_snapshot(rows: DataFrame) -> DataFrame:
-    """Cluster rows by snapshot folder (one file per folder) over a fixed number of tasks.
-
-    The explicit partition count keeps adaptive execution from coalescing a small
-    shuffle into a single task that would then create every folder serially.
-    """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n, "station_id", "snapshot")
+        days = [r["day"] for r in winners.select(_day()).distinct().collect()]
+        winners = (winners.join(_newest(stored.where(F.col("day").isin(days))), ["station_id", "snapshot"], "left")
+                   .where(F.col("_newest").isNull() | (F.struct("fetched_at", "payload_id") > F.col("_newest")))
+                   .drop("_newest"))
+    _by_poll(flatten(winners)).write.mode("append").partitionBy("day").parquet(sink)
+
+
+def _by_poll(rows: DataFrame) -> DataFrame:
+    """All rows of a poll in one task, so that a file holds whole polls and an interrupted write can be repeated."""
+    return rows.repartition("station_id", "snapshot")
 
 
 def read_snapshots(spark: SparkSession, sink: str) -> DataFrame:
-    """Stored snapshot rows (markers of empty polls left out)."""
-    return spark.read.schema(STORED_SCHEMA).parquet(sink).where(F.col("pos") >= 0).select(*RESULT_COLUMNS)
+    """Rows of the newest stored poll of every minute (markers of empty polls left out)."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(sink)
+    return (stored.join(_newest(stored), ["station_id", "snapshot"])
+            .where((F.struct("fetched_at", "payload_id") == F.col("_newest")) & (F.col("pos") >= 0)).select(*RESULT_COLUMNS))
 
 
 def forecast_snapshot(spark: SparkSession, payloads: DataFrame, sink: str) -> DataFrame:
@@ -102,8 +102,8 @@ def forecast_snapshot(spark: SparkSession, payloads: DataFrame, sink: str) -> Da
 
     Returns the rows just written (from the persisted frame, without listing the store).
     """
-    rows = _by_snapshot(flatten(latest_per_minute(payloads))).persist()
-    rows.write.mode("overwrite").partitionBy("station_id", "snapshot").parquet(sink)
+    rows = _by_poll(flatten(latest_per_minute(payloads))).persist()
+    rows.write.mode("overwrite").partitionBy("day").parquet(sink)
     return rows.where(F.col("pos") >= 0).select(*RESULT_COLUMNS)
 
 

@@ -44,3 +44,13 @@ def test_merge_never_replaces_newer(spark, tmp_path):
     merge_snapshots(_payloads(spark, [(9, 1, t0, t0, _body(2))]), sink)
     merge_snapshots(_payloads(spark, [(8, 1, t0 - dt.timedelta(seconds=30), t0, _body(5))]), sink)
     assert {r["payload_id"] for r in read_snapshots(spark, sink).collect()} == {9}
+
+
+def test_files_do_not_follow_stations_and_minutes(spark, tmp_path):
+    t0 = dt.datetime(2026, 2, 1, 12)
+    rows = [(i, i % 20, t0 + dt.timedelta(minutes=i // 20), t0, _body(2)) for i in range(200)]
+    forecast_snapshot(spark, _payloads(spark, rows), str(tmp_path / "batch"))
+    merge_snapshots(_payloads(spark, rows), str(tmp_path / "store"))
+    for sink in ("batch", "store"):
+        assert len(list((tmp_path / sink).rglob("*.parquet"))) <= 8
+        assert read_snapshots(spark, str(tmp_path / sink)).count() == 400
