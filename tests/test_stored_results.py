@@ -113,3 +113,10 @@ def test_compare_tables(spark):
     assert tuple(compare_tables(left, make([(1, "x"), (3, "z"), (3, "z"), (None, None)])).first()) == (4, 2, 2)
     assert tuple(compare_tables(left, make([(1, "x")], "a long, b string")).first()) == (1, 4, 1)
     assert tuple(compare_tables(left.where("false"), left.where("false")).first()) == (0, 0, 0)
+
+
+def test_equal_tables_are_compared_without_a_shuffle_of_rows(spark):
+    left = spark.createDataFrame([(1, "x"), (1, "x"), (None, None)], "a int, b string")
+    same, other = compare_tables(left, left), compare_tables(left, left.distinct())
+    assert "hashpartitioning" not in same._jdf.queryExecution().toString()
+    assert tuple(same.first()) == (3, 0, 0) and tuple(other.first()) == (2, 1, 0)
