@@ -42,3 +42,15 @@ def test_network_holds_an_exact_fifth_of_the_rows(spark, units):
     model = DenseRegressor(hidden=(4,), epochs=3, lr=0.01).fit(spark.createDataFrame(rows, SCHEMA), 1)
     assert [h[0] for h in model.history] == [1, 2, 3]
     assert np.isfinite([h[1:] for h in model.history]).all()
+
+
+def test_forest_keeps_row_places_and_grows_the_same_trees(spark):
+    from panelkit.ml.forest import random_forest
+    from panelkit.ml.frame import vectorized
+
+    rng = np.random.default_rng(2)
+    rows = [(x.tolist(), float(x[0] * x[1])) for x in rng.normal(size=(300, 4))]
+    data = vectorized(spark.createDataFrame(rows, "features array<double>, label double"))
+    forest = random_forest(trees=5, depth=None)
+    assert forest.getCacheNodeIds()
+    assert forest.fit(data).toDebugString.split("\n")[1:] == forest.copy({forest.cacheNodeIds: False}).fit(data).toDebugString.split("\n")[1:]
