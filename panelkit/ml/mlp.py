@@ -19,6 +19,9 @@ from panelkit.operators.rank import global_row_number
 from panelkit.session import cut_lineage, ship_package
 
 
+CHUNK = 10_000  # rows that losses are computed for at once
+
+
 def _shapes(d: int, hidden: tuple[int, ...]) -> list[tuple[int, int]]:
     sizes = [d, *hidden, 1]
     return [(sizes[i], sizes[i + 1]) for i in range(len(sizes) - 1)]
@@ -44,17 +47,40 @@ def _forward(layers, x):
     return acts
 
 
-def _grads(layers, acts, err):
-    """Gradients of mean squared error; err = prediction - target, shape (m, 1)."""
+def _grads(layers, acts, err, out):
+    """Write the gradients of mean squared error to ``out``, formed like ``layers``; err = prediction - target, shape (m, 1)."""
     g = 2.0 * err / len(err)
-    out = []
     for i in range(len(layers) - 1, -1, -1):
-        w, _ = layers[i]
-        out.append((acts[i].T @ g, g.sum(axis=0)))
+        np.matmul(acts[i].T, g, out=out[i][0])
+        g.sum(axis=0, out=out[i][1])
         if i:
-            g = (g @ w.T) * (acts[i] > 0)
-    out.reverse()
-    return np.concatenate([np.concatenate([gw.ravel(), gc]) for gw, gc in out])
+            g = (g @ layers[i][0].T) * (acts[i] > 0)
+
+
+def _train(x, y, shapes, w, m, v, t, lr, batch):
+    """Mini-batch Adam over the rows in their order. Changes weights and moments in place and returns the step number."""
+    b1, b2, eps = 0.9, 0.999, 1e-7
+    g, step, root = np.empty_like(w), np.empty_like(w), np.empty_like(w)
+    layers, slopes = _unpack(w, shapes), _unpack(g, shapes)
+    for s in range(0, len(x), batch):
+        acts = _forward(layers, x[s:s + batch])
+        _grads(layers, acts, acts[-1] - y[s:s + batch], slopes)
+        t += 1
+        np.multiply(g, 1 - b1, out=step)
+        m *= b1
+        m += step
+        np.multiply(g, 1 - b2, out=step)
+        step *= g
+        v *= b2
+        v += step
+        np.divide(v, 1 - b2 ** t, out=root)
+        np.sqrt(root, out=root)
+        root += eps
+        np.divide(m, 1 - b1 ** t, out=step)
+        step *= lr
+        step /= root
+        w -= step
+    return t
 
 
 class DenseRegressor:
@@ -86,33 +112,29 @@ class DenseRegressor:
         w0 = np.concatenate(parts)
         size = w0.size
         state = np.concatenate([w0, np.zeros(size), np.zeros(size), [0.0]])  # weights, m, v, step
-        data = prepare(tagged, self.partitions)
         xm, xs, ym, ys = self.x_mean, self.x_std, self.y_mean, self.y_std
-        lr, batch, seed = self.lr, self.batch, self.seed
-        b1, b2, eps = 0.9, 0.999, 1e-7
+        lr, batch = self.lr, self.batch
+
+        def pack(batches):
+            for rows in batches:
+                if len(rows):
+                    y = (rows["label"].to_numpy(dtype=float) - ym) / ys
+                    yield pd.DataFrame({"x": [((matrix(rows) - xm) / xs).tobytes()], "y": [y.tobytes()], "val": [rows["_val"].to_numpy(dtype=bool).tobytes()]})
+
+        data = prepare(tagged, n_rows, self.partitions, pack, "x binary, y binary, val binary")
 
         def local(rows, st, train=True):
             w, m, v, t = st[:size], st[size:2 * size], st[2 * size:3 * size], st[-1]
-            x = (matrix(rows) - xm) / xs
-            y = ((rows["label"].to_numpy(dtype=float) - ym) / ys)[:, None]
-            val = rows["_val"].to_numpy(dtype=bool)
-            stats = np.zeros(4)
+            x, y, val = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("x", float), ("y", float), ("val", bool)))
+            x, y = x.reshape(len(y), -1), y[:, None]
+            stats, layers = np.zeros(4), _unpack(w, shapes)
             with np.errstate(all="ignore"):
-                for mask, k in ((~val, 0), (val, 2)):
-                    if mask.any():
-                        pred = _forward(_unpack(w, shapes), x[mask])[-1]
-                        stats[k] += float(np.sum(((pred - y[mask]) * ys) ** 2))
-                        stats[k + 1] += mask.sum()
+                for s in range(0, len(x), CHUNK):
+                    off = ((_forward(layers, x[s:s + CHUNK])[-1] - y[s:s + CHUNK])[:, 0] * ys) ** 2
+                    held = val[s:s + CHUNK]
+                    stats += [off[~held].sum(), (~held).sum(), off[held].sum(), held.sum()]
                 if train:
-                    xt, yt = x[~val], y[~val]
-                    for s in range(0, len(xt), batch):
-                        layers = _unpack(w, shapes)
-                        acts = _forward(layers, xt[s:s + batch])
-                        g = _grads(layers, acts, acts[-1] - yt[s:s + batch])
-                        t += 1
-                        m = b1 * m + (1 - b1) * g
-                        v = b2 * v + (1 - b2) * g * g
-                        w = w - lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
+                    t = _train(x[~val], y[~val], shapes, w, m, v, t, lr, batch)
             return int((~val).sum()) or 1, np.concatenate([w, m, v, [t]]), stats
 
         def evaluate(rows, st):

@@ -44,6 +44,17 @@ def test_network_holds_an_exact_fifth_of_the_rows(spark, units):
     assert np.isfinite([h[1:] for h in model.history]).all()
 
 
+def test_network_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    from panelkit.ml import mlp, parallel
+
+    held, plain = [], mlp.prepare
+    monkeypatch.setattr(parallel, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(mlp, "prepare", lambda *args: held.append(plain(*args)) or held[-1])
+    rows = [(f"e{i}", 2000, float(i), [float(i)]) for i in range(200)]
+    model = DenseRegressor(hidden=(4,), epochs=2, lr=0.01).fit(spark.createDataFrame(rows, SCHEMA), 1)
+    assert held[0].rdd.getNumPartitions() == 20 and np.isfinite([h[1:] for h in model.history]).all()
+
+
 def test_forest_keeps_row_places_and_grows_the_same_trees(spark):
     from panelkit.ml.forest import random_forest
     from panelkit.ml.frame import vectorized
