@@ -82,12 +82,17 @@ def merge_snapshots(payloads: DataFrame, sink: str) -> None:
         winners = (winners.join(_newest(stored.where(F.col("day").isin(days))), ["station_id", "snapshot"], "left")
                    .where(F.col("_newest").isNull() | (F.struct("fetched_at", "payload_id") > F.col("_newest")))
                    .drop("_newest"))
-    _by_poll(flatten(winners)).write.mode("append").partitionBy("day").parquet(sink)
+    _write(winners, sink, "append")
 
 
-def _by_poll(rows: DataFrame) -> DataFrame:
-    """All rows of a poll in one task, so that a file holds whole polls and an interrupted write can be repeated."""
-    return rows.repartition("station_id", "snapshot")
+def _write(winners: DataFrame, sink: str, mode: str) -> None:
+    """Store the rows of the kept polls.
+
+    Polls are dealt in the order of their days before they are flattened: a task then writes few days, which keeps the files
+    few, and all rows of a poll, so an interrupted write can be repeated.
+    """
+    dealt = winners.repartitionByRange("snapshot", "station_id")
+    flatten(dealt).write.mode(mode).partitionBy("day").parquet(sink)
 
 
 def read_snapshots(spark: SparkSession, sink: str) -> DataFrame:
@@ -100,11 +105,10 @@ def read_snapshots(spark: SparkSession, sink: str) -> DataFrame:
 def forecast_snapshot(spark: SparkSession, payloads: DataFrame, sink: str) -> DataFrame:
     """Batch: replace the store with the snapshots of the whole payload table.
 
-    Returns the rows just written (from the persisted frame, without listing the store).
+    Returns the rows just written, read from the store.
     """
-    rows = _by_poll(flatten(latest_per_minute(payloads))).persist()
-    rows.write.mode("overwrite").partitionBy("day").parquet(sink)
-    return rows.where(F.col("pos") >= 0).select(*RESULT_COLUMNS)
+    _write(latest_per_minute(payloads), sink, "overwrite")
+    return spark.read.schema(STORED_SCHEMA).parquet(sink).where(F.col("pos") >= 0).select(*RESULT_COLUMNS)
 
 
 def snapshot_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,

@@ -54,3 +54,19 @@ def test_files_do_not_follow_stations_and_minutes(spark, tmp_path):
     for sink in ("batch", "store"):
         assert len(list((tmp_path / sink).rglob("*.parquet"))) <= 8
         assert read_snapshots(spark, str(tmp_path / sink)).count() == 400
+
+
+def test_files_do_not_follow_tasks_times_days(spark, tmp_path):
+    t0 = dt.datetime(2026, 2, 1, 12)
+    rows = [(i, i % 40, t0 + dt.timedelta(days=i // 40), t0, _body(2)) for i in range(320)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # every task writes, as with large tables
+    try:
+        got = forecast_snapshot(spark, _payloads(spark, rows), str(tmp_path / "batch"))
+        merge_snapshots(_payloads(spark, rows), str(tmp_path / "store"))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert got.count() == 640
+        for sink in ("batch", "store"):
+            assert len(list((tmp_path / sink).rglob("*.parquet"))) < 8 + tasks
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
