@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from panelkit.sources.forecast import json_series
 from panelkit.sources.html import html_table, parse_first_table
+from panelkit.sources.landing import read_csv
 
 # Made-up page for the test: a decoy table, nested tags, a th cell in the body,
 # character references and a second matching table that must be ignored.
@@ -50,3 +51,20 @@ def test_json_series_pairs_to_shorter_array(spark):
     df = df.withColumn("fetched_at", F.current_timestamp())
     got = sorted((r["payload_id"], r["pos"], r["time"], r["temp"]) for r in json_series(df).collect())
     assert got == [(1, 0, "t0", 1.5), (3, 0, "t0", None), (8, 0, "t8", 2.0)]
+
+
+def test_csv_is_read_in_pieces_where_lines_are_rows(spark, tmp_path):
+    rows = [(i, f'"a, ""{i}"""' if i % 3 else "", i / 2) for i in range(2000)]
+    text = "id,name,share\n" + "".join(f"{i},{name},{share}\n" for i, name, share in rows)
+    (tmp_path / "lines.csv").write_text(text)
+    (tmp_path / "breaks.csv").write_text(text + '2000,"two\n7,lines",1\n')
+    want = [(i, f'a, "{i}"' if name else None, share) for i, name, share in rows]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        lines, breaks = (read_csv(spark, str(tmp_path / f"{name}.csv")) for name in ("lines", "breaks"))
+        assert lines.rdd.getNumPartitions() > 2
+        assert sorted(map(tuple, lines.collect())) == want
+        assert sorted(map(tuple, breaks.collect())) == [*want, (2000, "two\n7,lines", 1.0)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
